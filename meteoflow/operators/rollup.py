@@ -185,17 +185,23 @@ def hottest_days_top_k(readings: DataFrame, k: int = 10) -> DataFrame:
 def latest_reading_per_station(readings: DataFrame) -> DataFrame:
     """The most recent reading of every sensor position.
 
-    One ``max`` over a struct ordered by (timestamp, ingested_at,
-    temperature, city, humidity) settles ties deterministically: Spark orders
-    null below and NaN above every number.
+    One ``max`` over a struct settles every tie in a single partial
+    aggregation: latest timestamp, then latest ingested_at, then highest
+    temperature (Spark orders null below and NaN above every number), then
+    the city first in binary order, then the highest humidity.  The city
+    enters the struct as a descending key: its UTF-8 bytes in hex with every
+    digit inverted and a terminator above all digits, so the larger key is
+    the city that sorts first.
     """
+    city_first = F.concat(F.translate(F.hex("city"), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
     latest = F.max(
         F.struct(
             F.col("timestamp"),
             F.col("ingested_at"),
             F.col("temperature"),
-            F.col("city"),
+            city_first.alias("city_key"),
             F.col("humidity"),
+            F.col("city"),
         )
     )
     return (

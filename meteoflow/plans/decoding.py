@@ -71,3 +71,21 @@ def stamp_ingest_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored reading encoded as a one-element envelope message."""
     return tables.reading_history(spark, tables_dir).select(encode.encode_envelope().alias("value"))
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names; tests
+# compare each job with it.
+PAYLOAD_TEXT_SQL = "SELECT decode(value) AS value FROM sensor_messages"
+LABEL_CITY_SQL = """
+SELECT DISTINCT longitude, latitude,
+  CASE WHEN latitude BETWEEN 20.9 AND 21.2 AND longitude BETWEEN 105.7 AND 106.1 THEN 'Hanoi'
+       WHEN latitude BETWEEN 10.7 AND 11.0 AND longitude BETWEEN 106.4 AND 106.8 THEN 'HCM'
+       WHEN latitude BETWEEN 15.9 AND 16.2 AND longitude BETWEEN 108.0 AND 108.4 THEN 'DaNang'
+       ELSE 'Unknown' END AS city
+FROM reading_history
+"""
+STAMP_INGEST_TIME_SQL = """
+SELECT TIMESTAMPTZ '2025-05-01 00:00:00+00' AS ingested_at, longitude, latitude, temperature, feels_like,
+       humidity, pressure, city, "timestamp"
+FROM reading_history
+"""

@@ -72,3 +72,75 @@ def assign_geofence_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unknown_location_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unlabelled readings per 0.1-degree cell."""
     return zones.unknown_location_grid(tables.reading_history(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names; tests
+# compare each job with it.
+RANGE_CHECK_READINGS_SQL = """
+SELECT r.*, p.problem FROM reading_history r, LATERAL (
+  SELECT 'temperature_range' AS problem WHERE isnan(r.temperature) OR r.temperature NOT BETWEEN -60 AND 60
+  UNION ALL SELECT 'feels_like_range' WHERE isnan(r.feels_like) OR r.feels_like NOT BETWEEN -60 AND 60
+  UNION ALL SELECT 'humidity_range' WHERE r.humidity NOT BETWEEN 0 AND 100
+  UNION ALL SELECT 'pressure_range' WHERE r.pressure NOT BETWEEN 870 AND 1085) p
+"""
+DEDUPE_REPLAYED_READINGS_SQL = "SELECT DISTINCT * FROM reading_history"
+LATE_READING_REPORT_SQL = """
+WITH r AS (SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date,
+                  CAST(timezone('UTC', "timestamp") AS DATE) AS event_date, city,
+                  CAST(floor((epoch_us(ingested_at) - epoch_us("timestamp")) / 1e6) AS BIGINT) AS d
+           FROM reading_history WHERE "timestamp" IS NOT NULL)
+SELECT ingest_date, event_date, city, count(*) AS readings, max(d) AS max_delay_seconds
+FROM r WHERE ingest_date > event_date GROUP BY ALL
+"""
+OFFSET_GAP_REPORT_SQL = """
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset, count(*) AS records,
+       max("offset") - min("offset") + 1 - count(*) AS missing
+FROM sensor_messages GROUP BY topic, "partition"
+"""
+DAILY_COMPLETENESS_CHECK_SQL = """
+WITH cal AS (SELECT CAST(d AS DATE) AS date, c AS city
+             FROM range(DATE '2025-03-01', DATE '2025-05-01', INTERVAL 1 DAY) t(d),
+                  (VALUES ('Hanoi'), ('HCM'), ('DaNang')) v(c)),
+n AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS date, city, count(*) AS readings
+      FROM reading_history GROUP BY ALL)
+SELECT cal.date, cal.city, coalesce(n.readings, 0) AS readings, coalesce(n.readings, 0) > 0 AS complete
+FROM cal LEFT JOIN n ON cal.date = n.date AND cal.city = n.city
+"""
+TOPIC_THROUGHPUT_SQL = """
+SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS hour, count(*) AS records,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS payload_bytes,
+       count(*) FILTER (WHERE value IS NULL) AS null_payloads
+FROM sensor_messages GROUP BY ALL
+"""
+GEOFENCE_CONFIG_CHECK_SQL = """
+WITH g AS (SELECT *, lat_min > lat_max OR lon_min > lon_max AS inv FROM geofences)
+SELECT zone_id, 'inverted' AS problem FROM g WHERE inv
+UNION ALL SELECT zone_id, 'untrimmed' FROM g WHERE regexp_matches(label, '^\\s|\\s$')
+UNION ALL SELECT zone_id, 'long_label' FROM g WHERE length(label) > 50
+UNION ALL SELECT zone_id, 'shared_priority' FROM g a
+  WHERE EXISTS (SELECT 1 FROM g b WHERE b.priority = a.priority AND b.zone_id <> a.zone_id)
+UNION ALL SELECT zone_id, 'shadowed' FROM g a WHERE NOT a.inv AND EXISTS (
+  SELECT 1 FROM g b WHERE NOT b.inv
+    AND (b.priority < a.priority OR (b.priority = a.priority AND b.zone_id < a.zone_id))
+    AND b.lat_min <= a.lat_max AND a.lat_min <= b.lat_max
+    AND b.lon_min <= a.lon_max AND a.lon_min <= b.lon_max)
+"""
+ASSIGN_GEOFENCE_ZONES_SQL = """
+WITH p AS (SELECT DISTINCT longitude, latitude FROM reading_history
+           WHERE longitude IS NOT NULL AND latitude IS NOT NULL),
+m AS (SELECT p.longitude, p.latitude, g.zone_id, g.label,
+             row_number() OVER (PARTITION BY p.longitude, p.latitude ORDER BY g.priority, g.zone_id) AS rn
+      FROM p JOIN geofences g
+        ON NOT isnan(p.latitude) AND NOT isnan(p.longitude)
+       AND p.latitude BETWEEN g.lat_min AND g.lat_max AND p.longitude BETWEEN g.lon_min AND g.lon_max)
+SELECT p.longitude, p.latitude, m.zone_id, coalesce(m.label, 'Unknown') AS label
+FROM p LEFT JOIN m ON p.longitude = m.longitude AND p.latitude = m.latitude AND m.rn = 1
+"""
+UNKNOWN_LOCATION_GRID_SQL = """
+SELECT floor(latitude * 10) / 10 AS lat_cell, floor(longitude * 10) / 10 AS lon_cell,
+       count(*) AS readings, count(DISTINCT (longitude, latitude)) AS positions
+FROM reading_history
+WHERE city = 'Unknown' AND longitude IS NOT NULL AND latitude IS NOT NULL
+  AND NOT isnan(longitude) AND NOT isnan(latitude)
+GROUP BY ALL
+"""

@@ -115,3 +115,78 @@ def snapshot_vs_served_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving rows a by-key merge of the snapshot would leave."""
     return serving.upsert(tables.served_stats(spark, tables_dir), tables.daily_snapshot(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names; tests
+# compare each job with it.
+def _rounded(c: str, alias: str) -> str:
+    return (
+        f"CAST(round(round(TRY_CAST(CASE WHEN NOT isnan({c}) AND NOT isinf({c}) THEN {c} END "
+        f"AS DECIMAL(38,10)), 10), 2) AS DOUBLE) AS {alias}"
+    )
+
+
+SCAN_HISTORY_SQL = "SELECT * FROM reading_history"
+SCAN_DAILY_SNAPSHOT_SQL = "SELECT * FROM daily_snapshot"
+FILTER_RECENT_SQL = """
+SELECT * FROM reading_history WHERE "timestamp" > TIMESTAMPTZ '2025-04-30 11:00:00+00'
+"""
+RECENT_TEMPERATURE_SQL = """
+SELECT "timestamp" AS time, temperature, city FROM reading_history
+WHERE "timestamp" > TIMESTAMPTZ '2025-04-30 11:00:00+00' ORDER BY time DESC
+"""
+EVENT_DATE_SQL = """
+SELECT DISTINCT "timestamp", CAST(timezone('UTC', "timestamp") AS DATE) AS utc_date,
+       CAST(timezone('Asia/Ho_Chi_Minh', "timestamp") AS DATE) AS local_date
+FROM reading_history
+"""
+ROUND_MEASURES_SQL = f"""
+SELECT date, city, {_rounded('avg_temperature', 'avg_temperature')},
+       {_rounded('min_temperature', 'min_temperature')}, {_rounded('max_temperature', 'max_temperature')},
+       {_rounded('avg_humidity', 'avg_humidity')}, {_rounded('avg_pressure', 'avg_pressure')}
+FROM daily_snapshot
+"""
+DAILY_REPORT_SQL = f"""
+SELECT date, city, {_rounded('avg_temperature', 'avg_temp')}, {_rounded('min_temperature', 'min_temp')},
+       {_rounded('max_temperature', 'max_temp')}, record_count
+FROM served_stats ORDER BY date DESC, city
+"""
+DAILY_SAMPLE_SQL = f"""
+SELECT date, city, {_rounded('avg_temperature', 'avg_temp')}
+FROM served_stats ORDER BY date, city LIMIT 10
+"""
+COVERAGE_COUNTS_SQL = "SELECT count(*) AS readings, count(DISTINCT city) AS cities FROM reading_history"
+ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM reading_history"
+SERVED_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM served_stats"
+SORT_DAILY_STATS_SQL = "SELECT * FROM daily_snapshot ORDER BY date NULLS FIRST, city"
+SORT_LATEST_DAY_FIRST_SQL = "SELECT * FROM served_stats ORDER BY date DESC, city"
+SORT_LATEST_READING_FIRST_SQL = 'SELECT * FROM reading_history ORDER BY "timestamp" DESC NULLS LAST'
+CONFORM_SERVED_SCHEMA_SQL = """
+SELECT date, city, avg_temperature, min_temperature, max_temperature, avg_humidity,
+       CAST(min_humidity AS DOUBLE) AS min_humidity, CAST(max_humidity AS DOUBLE) AS max_humidity,
+       avg_pressure, record_count
+FROM daily_snapshot
+"""
+CHECK_SERVED_KEY_SQL = """
+WITH k AS (SELECT date, city, count(*) AS n FROM daily_snapshot GROUP BY date, city)
+SELECT date, city, 'null_date' AS reason, n AS rows FROM k WHERE date IS NULL
+UNION ALL SELECT date, city, 'null_city', n FROM k WHERE city IS NULL
+UNION ALL SELECT date, city, 'long_city', n FROM k WHERE length(city) > 50
+UNION ALL SELECT date, city, 'duplicate_key', n FROM k WHERE n > 1
+"""
+SNAPSHOT_VS_SERVED_DIFF_SQL = """
+WITH s AS (
+  SELECT date, city, count(*) AS n, any_value(avg_temperature) AS a1, any_value(min_temperature) AS a2,
+         any_value(max_temperature) AS a3, any_value(avg_humidity) AS a4,
+         any_value(CAST(min_humidity AS DOUBLE)) AS a5, any_value(CAST(max_humidity AS DOUBLE)) AS a6,
+         any_value(avg_pressure) AS a7, any_value(record_count) AS a8
+  FROM daily_snapshot WHERE date IS NOT NULL AND city IS NOT NULL GROUP BY date, city)
+SELECT coalesce(s.date, v.date) AS date, coalesce(s.city, v.city) AS city,
+  CASE WHEN s.n > 1 THEN 'conflict' WHEN v.date IS NULL THEN 'added' WHEN s.n IS NULL THEN 'removed'
+       WHEN s.a1 IS NOT DISTINCT FROM v.avg_temperature AND s.a2 IS NOT DISTINCT FROM v.min_temperature
+        AND s.a3 IS NOT DISTINCT FROM v.max_temperature AND s.a4 IS NOT DISTINCT FROM v.avg_humidity
+        AND s.a5 IS NOT DISTINCT FROM v.min_humidity AND s.a6 IS NOT DISTINCT FROM v.max_humidity
+        AND s.a7 IS NOT DISTINCT FROM v.avg_pressure AND s.a8 IS NOT DISTINCT FROM v.record_count
+       THEN 'same' ELSE 'changed' END AS status
+FROM s FULL OUTER JOIN served_stats v ON s.date = v.date AND s.city = v.city
+"""

@@ -72,3 +72,125 @@ def feels_like_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pivot_city_daily_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily mean temperature with one column per main city."""
     return rollup.pivot_city_daily_temperature(tables.reading_history(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names; tests
+# compare each job with it.  Days are taken in UTC explicitly.
+_UTC_DATE = """CAST(timezone('UTC', "timestamp") AS DATE)"""
+
+DAILY_STATS_SQL = f"""
+SELECT {_UTC_DATE} AS date, city,
+       avg(temperature) AS avg_temperature, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature, avg(humidity) AS avg_humidity,
+       min(humidity) AS min_humidity, max(humidity) AS max_humidity,
+       avg(pressure) AS avg_pressure, count(*) AS record_count
+FROM reading_history GROUP BY ALL
+"""
+
+DAILY_STATS_LOCAL_DAY_SQL = """
+SELECT CAST(timezone('Asia/Ho_Chi_Minh', "timestamp") AS DATE) AS date, city,
+       avg(temperature) AS avg_temperature, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature, avg(humidity) AS avg_humidity,
+       min(humidity) AS min_humidity, max(humidity) AS max_humidity,
+       avg(pressure) AS avg_pressure, count(*) AS record_count
+FROM reading_history GROUP BY ALL
+"""
+
+HOURLY_CITY_STATS_SQL = """
+SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS hour, city, count(*) AS readings,
+       avg(temperature) AS avg_temperature, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature, avg(humidity) AS avg_humidity
+FROM reading_history WHERE "timestamp" IS NOT NULL GROUP BY ALL
+"""
+
+MONTHLY_CITY_STATS_SQL = """
+WITH r AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', "timestamp")) AS DATE) AS month, city,
+         CASE WHEN NOT isnan(temperature) THEN temperature END AS t
+  FROM reading_history WHERE "timestamp" IS NOT NULL)
+SELECT month, city, count(*) AS readings, avg(t) AS avg_temperature,
+       min(t) AS min_temperature, max(t) AS max_temperature
+FROM r GROUP BY ALL
+"""
+
+STATION_DAILY_STATS_SQL = f"""
+WITH r AS (
+  SELECT {_UTC_DATE} AS date, longitude, latitude, humidity,
+         CASE WHEN NOT isnan(temperature) THEN temperature END AS t
+  FROM reading_history
+  WHERE "timestamp" IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL)
+SELECT date, longitude, latitude, count(*) AS readings, avg(t) AS avg_temperature,
+       min(t) AS min_temperature, max(t) AS max_temperature, avg(humidity) AS avg_humidity
+FROM r GROUP BY ALL
+"""
+
+DAILY_EXTREMES_WITH_TIME_SQL = f"""
+WITH v AS (
+  SELECT {_UTC_DATE} AS date, city, temperature, "timestamp" AS ts FROM reading_history
+  WHERE "timestamp" IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)),
+e AS (SELECT date, city, max(temperature) AS hi, min(temperature) AS lo FROM v GROUP BY ALL)
+SELECT e.date, e.city, e.hi AS max_temperature,
+       (SELECT min(ts) FROM v WHERE v.date = e.date AND v.city = e.city AND v.temperature = e.hi) AS max_time,
+       e.lo AS min_temperature,
+       (SELECT min(ts) FROM v WHERE v.date = e.date AND v.city = e.city AND v.temperature = e.lo) AS min_time
+FROM e
+"""
+
+_DAILY_AVG_CTE = f"""
+daily AS (
+  SELECT {_UTC_DATE} AS date, city,
+         avg(CASE WHEN NOT isnan(temperature) THEN temperature END) AS daily_avg
+  FROM reading_history WHERE "timestamp" IS NOT NULL GROUP BY ALL
+  HAVING avg(CASE WHEN NOT isnan(temperature) THEN temperature END) IS NOT NULL)
+"""
+
+ROLLING_7DAY_CITY_AVG_SQL = f"""
+WITH {_DAILY_AVG_CTE}
+SELECT a.date, a.city, a.daily_avg, avg(b.daily_avg) AS avg_7d, CAST(count(*) AS INTEGER) AS days_used
+FROM daily a JOIN daily b ON a.city = b.city AND b.date BETWEEN a.date - 6 AND a.date
+GROUP BY a.date, a.city, a.daily_avg
+"""
+
+DAY_OVER_DAY_CHANGE_SQL = f"""
+WITH {_DAILY_AVG_CTE}
+SELECT a.date, a.city, a.daily_avg, b.daily_avg AS prev_avg, a.daily_avg - b.daily_avg AS change
+FROM daily a LEFT JOIN daily b ON a.city = b.city AND b.date = a.date - 1
+"""
+
+CITY_DAILY_RANKING_SQL = f"""
+WITH {_DAILY_AVG_CTE}
+SELECT date, city, daily_avg,
+       CAST(rank() OVER (PARTITION BY date ORDER BY daily_avg DESC) AS INTEGER) AS rank
+FROM daily
+"""
+
+LATEST_READING_PER_STATION_SQL = """
+SELECT longitude, latitude, "timestamp", ingested_at, temperature, humidity, city FROM (
+  SELECT *, row_number() OVER (PARTITION BY longitude, latitude
+      ORDER BY "timestamp" DESC, ingested_at DESC, temperature DESC NULLS LAST,
+               city ASC, humidity DESC NULLS LAST) AS rn
+  FROM reading_history
+  WHERE "timestamp" IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL)
+WHERE rn = 1
+"""
+
+FEELS_LIKE_GAP_SQL = """
+SELECT city, count(*) AS readings, avg(feels_like - temperature) AS avg_gap,
+       max(abs(feels_like - temperature)) AS max_abs_gap
+FROM reading_history
+WHERE temperature IS NOT NULL AND NOT isnan(temperature)
+  AND feels_like IS NOT NULL AND NOT isnan(feels_like)
+GROUP BY city
+"""
+
+PIVOT_CITY_DAILY_TEMPERATURE_SQL = f"""
+WITH r AS (SELECT {_UTC_DATE} AS date, city,
+                  CASE WHEN NOT isnan(temperature) THEN temperature END AS t
+           FROM reading_history WHERE "timestamp" IS NOT NULL)
+SELECT date,
+       avg(t) FILTER (WHERE city = 'Hanoi') AS "Hanoi",
+       avg(t) FILTER (WHERE city = 'HCM') AS "HCM",
+       avg(t) FILTER (WHERE city = 'DaNang') AS "DaNang",
+       avg(t) FILTER (WHERE city = 'Unknown') AS "Unknown"
+FROM r GROUP BY date
+"""

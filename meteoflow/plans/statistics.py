@@ -45,3 +45,34 @@ def temperature_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame
 def station_outage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods of more than six hours without readings from a position."""
     return stats.station_outage_gaps(tables.reading_history(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names; tests
+# compare each job with it.
+_VALID = """
+SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS date FROM reading_history
+WHERE "timestamp" IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)
+"""
+
+EXACT_DAILY_MEDIAN_SQL = f"""
+SELECT date, city, count(*) AS readings, median(temperature) AS median FROM ({_VALID}) GROUP BY ALL
+"""
+
+TEMPERATURE_ANOMALY_FLAGS_SQL = f"""
+WITH v AS ({_VALID}),
+s AS (SELECT date, city, avg(temperature) AS m, stddev_pop(temperature) AS s FROM v GROUP BY ALL)
+SELECT ingested_at, longitude, latitude, temperature, feels_like, humidity, pressure, v.city, "timestamp",
+       (temperature - m) / s AS z
+FROM v JOIN s ON v.date = s.date AND v.city = s.city
+WHERE s.s > 0 AND abs(temperature - m) > 3 * s.s
+"""
+
+STATION_OUTAGE_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT longitude, latitude, "timestamp" AS ts FROM reading_history
+           WHERE "timestamp" IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL),
+g AS (SELECT longitude, latitude, lag(ts) OVER (PARTITION BY longitude, latitude ORDER BY ts) AS gap_start,
+             ts AS gap_end FROM t)
+SELECT longitude, latitude, gap_start, gap_end,
+       CAST(epoch(gap_end) - epoch(gap_start) AS BIGINT) AS gap_seconds
+FROM g WHERE epoch(gap_end) - epoch(gap_start) > 6 * 3600
+"""
