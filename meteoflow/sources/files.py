@@ -22,6 +22,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def single_file_glob(path: str) -> str:
+    """A glob matching exactly the file ``path`` (its last character as a one-letter class).
+
+    The streaming file source watches folders or globs; this lets it watch
+    a table stored as one file.
+    """
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def staging_path(target: str) -> str:
     """A hidden sibling of ``target`` for writing before publishing.
 

@@ -68,7 +68,13 @@ class SqlTarget:
         for k, v in self.properties.items():
             props.setProperty(k, v)
         if "driver" in self.properties:
-            jvm.java.lang.Class.forName(self.properties["driver"])
+            # Instantiate the named driver directly: DriverManager only sees
+            # drivers of its own class loader.
+            driver = jvm.java.lang.Class.forName(self.properties["driver"]).newInstance()
+            conn = driver.connect(self.url, props)
+            if conn is None:
+                raise ValueError(f"driver {self.properties['driver']} does not accept {self.url}")
+            return conn
         return jvm.java.sql.DriverManager.getConnection(self.url, props)
 
     def execute(self, spark: SparkSession, statements: Iterable[str]) -> None:
@@ -206,3 +212,41 @@ def merge_rows(spark: SparkSession, target: SqlTarget, rows: DataFrame, table: s
 def row_count(spark: SparkSession, target: SqlTarget, table: str) -> DataFrame:
     """The table's row count, counted by the database."""
     return target.read(spark, f"(SELECT COUNT(*) AS {_q('row_count')} FROM {table}) counted")
+
+
+class JdbcTable:
+    """One table of a JDBC database, with the same interface as a catalog table."""
+
+    def __init__(self, spark: SparkSession, target: SqlTarget, table: str, schema=schemas.SERVED_STATS):
+        self.spark, self.target, self.table, self.schema = spark, target, table, schema
+
+    def read(self, num_partitions: int = 8) -> DataFrame:
+        """The table's rows; a dated table is read in parallel ranges of ``date``."""
+        if "date" not in self.schema.fieldNames():
+            return self.target.read(self.spark, self.table).select(*self.schema.fieldNames())
+        d = _q("date")
+        bounds = self.target.read(self.spark, f"(SELECT MIN({d}), MAX({d}) FROM {self.table}) b").first()
+        if bounds is None or bounds[0] is None:
+            df = self.target.read(self.spark, self.table)
+        else:
+            df = self.target.read(
+                self.spark,
+                self.table,
+                partition_column="date",
+                lower_bound=str(bounds[0]),
+                upper_bound=str(bounds[1]),
+                num_partitions=num_partitions,
+            )
+        return df.select(*[df[c].cast(f.dataType).alias(c) for c, f in zip(self.schema.fieldNames(), self.schema.fields)])
+
+    def append(self, rows: DataFrame) -> None:
+        self.target.append(rows.select(*self.schema.fieldNames()), self.table)
+
+    def replace_contents(self, rows: DataFrame) -> None:
+        replace_contents(self.spark, self.target, rows, self.table)
+
+    def merge_rows(self, rows: DataFrame) -> None:
+        merge_rows(self.spark, self.target, rows, self.table)
+
+    def row_count(self) -> DataFrame:
+        return row_count(self.spark, self.target, self.table)

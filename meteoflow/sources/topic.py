@@ -56,7 +56,16 @@ def read_recorded_stream(spark: SparkSession, path: str, max_files_per_trigger:
     oldest first, so a restart on the same checkpoint continues with the
     files it has not yet committed.
     """
-    reader = spark.readStream.schema(schemas.TOPIC_RECORD).option("latestFirst", "false")
+    return watch_parquet(spark, path, schemas.TOPIC_RECORD, max_files_per_trigger)
+
+
+def watch_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of a folder (or one file), oldest first, with a declared schema."""
+    from meteoflow.sources import files
+
+    if not files.is_directory(spark, path):
+        path = files.single_file_glob(path)
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -31,7 +31,7 @@ def history_sink(root: str, stream_name: str) -> BatchSink:
 
 
 def live_table_sink(target: SqlTarget, table: str) -> BatchSink:
-    """Sink that appends a micro-batch to the live SQL table (at-least-once)."""
+    """Sink that appends a micro-batch to the live SQL table over JDBC (at-least-once)."""
     from meteoflow.schemas import LIVE_TABLE_COLUMNS
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -40,6 +40,15 @@ def live_table_sink(target: SqlTarget, table: str) -> BatchSink:
     return write
 
 
+def table_sink(store) -> BatchSink:
+    """Sink that appends a micro-batch to a table store (JDBC or catalog), columns bound by name."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.append(batch)
+
+    return write
+
+
 def fan_out(sinks: list[BatchSink]) -> BatchSink:
     """One ``foreachBatch`` function writing the same persisted batch to every sink, in order."""
 

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meteoflow.functions import timefn
-from meteoflow.operators.readings import decode_readings
+from meteoflow.functions import decode, timefn
 from meteoflow.sources.tables import read_parquet
 
 BATCH_COLUMN = "batch_id"
@@ -78,9 +77,10 @@ def daily_stats_with_watermark(readings: DataFrame, delay: str = "2 days") -> Da
 
 def late_reading_alerts(records: DataFrame, threshold_seconds: int = 24 * 3600) -> DataFrame:
     """Decoded readings that reached the topic more than ``threshold_seconds`` after their event time."""
-    readings = decode_readings(
+    flat = decode.flatten_readings(
         records.withColumnRenamed("timestamp", "broker_time"), keep=["partition", "offset", "broker_time"]
     )
+    readings = flat.withColumn("timestamp", decode.epoch_to_timestamp("timestamp_unix"))
     delay = timefn.seconds_between(F.col("timestamp"), F.col("broker_time"))
     exceeded = (F.unix_micros("broker_time") - F.unix_micros("timestamp")) > F.lit(threshold_seconds * 1_000_000)
     return readings.where(F.col("timestamp").isNotNull() & exceeded).select(
