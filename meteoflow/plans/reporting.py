@@ -128,6 +128,7 @@ def _rounded(c: str, alias: str) -> str:
 
 SCAN_HISTORY_SQL = "SELECT * FROM reading_history"
 SCAN_DAILY_SNAPSHOT_SQL = "SELECT * FROM daily_snapshot"
+SCAN_SERVING_TABLE_SQL = "SELECT * FROM served_stats"
 FILTER_RECENT_SQL = """
 SELECT * FROM reading_history WHERE "timestamp" > TIMESTAMPTZ '2025-04-30 11:00:00+00'
 """
