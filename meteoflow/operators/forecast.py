@@ -5,7 +5,9 @@ two calendar days before, and the mean of the last seven days' means.  The
 label is the next calendar day's mean.  One linear regression (Spark MLlib,
 fitted with distributed aggregation) is trained on days before a cut-off
 and scored on the rest; the latest day of each city gets a forecast with no
-known outcome yet.
+known outcome yet.  Readings outside the plausible temperature range
+(sentinel values such as -999) are left out before the daily means are
+taken, so one broken sensor cannot swing a day.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteoflow.operators.quality import TEMPERATURE_RANGE
 from meteoflow.operators.rollup import daily_mean_temperature
 
 FEATURES = ("t0", "t1", "t2", "t7")
@@ -24,7 +27,8 @@ FEATURES = ("t0", "t1", "t2", "t7")
 
 def daily_features(readings: DataFrame) -> DataFrame:
     """Per (city, date): lagged daily means and the next day's mean (null when unknown)."""
-    daily = daily_mean_temperature(readings).select("city", "date", F.col("daily_avg").alias("t0"))
+    plausible = readings.where(F.col("temperature").between(*TEMPERATURE_RANGE))
+    daily = daily_mean_temperature(plausible).select("city", "date", F.col("daily_avg").alias("t0"))
 
     def shifted(days: int, name: str) -> DataFrame:
         return daily.select("city", F.date_add("date", days).alias("date"), F.col("t0").alias(name))
