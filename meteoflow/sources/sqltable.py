@@ -225,7 +225,9 @@ class JdbcTable:
         if "date" not in self.schema.fieldNames():
             return self.target.read(self.spark, self.table).select(*self.schema.fieldNames())
         d = _q("date")
-        bounds = self.target.read(self.spark, f"(SELECT MIN({d}), MAX({d}) FROM {self.table}) b").first()
+        bounds = self.target.read(
+            self.spark, f"(SELECT MIN({d}) AS {_q('lo')}, MAX({d}) AS {_q('hi')} FROM {self.table}) b"
+        ).first()
         if bounds is None or bounds[0] is None:
             df = self.target.read(self.spark, self.table)
         else:
