@@ -1,4 +1,4 @@
-"""Serving-table contracts: column layout, key checks, load previews and merges.
+"""Serving-table rules: column layout, key checks, load previews and merges.
 
 The serving table has the primary key (date, city), both non-null, and a
 ``varchar(50)`` city.  These operators find what the table would refuse

@@ -73,7 +73,7 @@ def encode_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.reading_history(spark, tables_dir).select(encode.encode_envelope().alias("value"))
 
 
-# Reference SQL (DuckDB dialect) over tables registered under their names; tests
+# DuckDB SQL stating what each job computes, over tables registered under their names; tests
 # compare each job with it.
 PAYLOAD_TEXT_SQL = "SELECT decode(value) AS value FROM sensor_messages"
 LABEL_CITY_SQL = """

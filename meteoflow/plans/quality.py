@@ -74,7 +74,7 @@ def unknown_location_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.unknown_location_grid(tables.reading_history(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) over tables registered under their names; tests
+# DuckDB SQL stating what each job computes, over tables registered under their names; tests
 # compare each job with it.
 RANGE_CHECK_READINGS_SQL = """
 SELECT r.*, p.problem FROM reading_history r, LATERAL (

@@ -117,7 +117,7 @@ def upsert_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.upsert(tables.served_stats(spark, tables_dir), tables.daily_snapshot(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) over tables registered under their names; tests
+# DuckDB SQL stating what each job computes, over tables registered under their names; tests
 # compare each job with it.
 def _rounded(c: str, alias: str) -> str:
     return (

@@ -74,7 +74,7 @@ def pivot_city_daily_temperature(spark: SparkSession, tables_dir: str) -> DataFr
     return rollup.pivot_city_daily_temperature(tables.reading_history(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) over tables registered under their names; tests
+# DuckDB SQL stating what each job computes, over tables registered under their names; tests
 # compare each job with it.  Days are taken in UTC explicitly.
 _UTC_DATE = """CAST(timezone('UTC', "timestamp") AS DATE)"""
 

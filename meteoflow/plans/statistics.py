@@ -47,7 +47,7 @@ def station_outage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.station_outage_gaps(tables.reading_history(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) over tables registered under their names; tests
+# DuckDB SQL stating what each job computes, over tables registered under their names; tests
 # compare each job with it.
 _VALID = """
 SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS date FROM reading_history

@@ -71,7 +71,7 @@ def measures(obj):
 
 
 def flat_rows(records):
-    """Flat readings of (partition, offset, value-bytes) records, as the contract defines them."""
+    """Flat readings of (partition, offset, value-bytes) records, as the wire format defines them."""
     rows = []
     for partition, offset, value in records:
         text = None if value is None else bytes(value).decode("utf-8", errors="replace")
@@ -96,7 +96,7 @@ def norm(v):
 
 
 def reasons(value):
-    """Quarantine reasons of one payload, in the contract's terms."""
+    """Quarantine reasons of one payload, as the quarantine rules define them."""
     if value is None:
         return ["no_payload"]
     obj = parse(bytes(value).decode("utf-8", errors="replace"))

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what DuckDB computes from the same tables."""
+"""Every job with DuckDB SQL beside it returns what DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
@@ -66,7 +66,7 @@ ORDERED = {
 
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, request, dataset, name):
+def test_matches_duckdb_sql(spark, request, dataset, name):
     tables_dir = request.getfixturevalue(dataset)
     job, sql = CASES[name]
     df = job(spark, tables_dir)
