@@ -60,6 +60,26 @@ def read_history_partitioned(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet(spark, root, _STORED).drop(BATCH_PARTITION)
 
 
+def read_recent(spark: SparkSession, root: str, as_of, lookback) -> DataFrame:
+    """Readings strictly newer than ``as_of - lookback`` from the history, skipping older days.
+
+    The bound on ``timestamp`` is repeated as a bound on the ``date``
+    partition (the UTC day of the bound, inclusive), so the scan lists and
+    reads only the days that can hold such readings.
+    """
+    import datetime as _dt
+
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=_dt.timezone.utc)
+    bound = as_of - lookback
+    first_day = bound.astimezone(_dt.timezone.utc).date()
+    return (
+        read_history_partitioned(spark, root)
+        .where((F.col(DATE_PARTITION) >= F.lit(first_day)) & (F.col("timestamp") > F.lit(bound).cast("timestamp")))
+        .select(*schemas.READING_COLUMNS)
+    )
+
+
 def compact_history(spark: SparkSession, readings: DataFrame, target: str) -> str:
     """Rewrite readings into ``target`` as fewer, larger files partitioned by UTC event date.
 

@@ -181,3 +181,16 @@ def test_published_messages_decode_to_the_history(spark, sf001):
     cols = ["longitude", "latitude", "temperature", "feels_like", "humidity", "pressure", "timestamp"]
     got = readings_ops.decode_readings(recs).select(*cols)
     assert bag(got.collect()) == bag(tables.reading_history(spark, sf001).select(*cols).collect())
+
+
+def test_recent_read_prunes_history_days(spark, sf001):
+    root = work_dir(spark, "test-recent")
+    hist = tables.reading_history(spark, sf001)
+    history.append_history(hist, root, "b0")
+    as_of = dt.datetime(2025, 4, 30, 12, tzinfo=dt.timezone.utc)
+    df = history.read_recent(spark, root, as_of, dt.timedelta(hours=1))
+    from meteoflow.operators import reports
+
+    assert bag(df.collect()) == bag(reports.filter_recent(hist, as_of).collect())
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
