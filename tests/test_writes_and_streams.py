@@ -194,3 +194,18 @@ def test_recent_read_prunes_history_days(spark, sf001):
     assert bag(df.collect()) == bag(reports.filter_recent(hist, as_of).collect())
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_watermarked_days_equal_batch_daily_stats(spark, sf001):
+    from meteoflow.plans import streams
+
+    closed = streams.stream_daily_stats_watermark(spark, sf001).collect()
+    assert closed
+    batch = readings_ops.decode_readings(tables.topic_records(spark, sf001)).where("timestamp is not null")
+    want = {(r.date, r.city): r for r in rollup.daily_stats(batch).collect()}
+    for r in closed:
+        w = want[(r.date, r.city)]
+        assert r.record_count == w.record_count
+        assert bag([(r.min_temperature, r.max_temperature, r.min_humidity, r.max_humidity)]) == bag(
+            [(w.min_temperature, w.max_temperature, w.min_humidity, w.max_humidity)]
+        )
