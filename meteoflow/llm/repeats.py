@@ -109,8 +109,11 @@ def copies(found: DataFrame, across: bool) -> DataFrame:
 
 
 def with_lists(texts: DataFrame, rows: DataFrame, fields: list[str]) -> DataFrame:
-    """Each text with the rows of its doc_id as one list, null where it has none. A list is as long as its text at most."""
-    lists = rows.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("found"))
+    """Each text with the rows of its doc_id as one list, null where it has none. A list is as long as its text at most.
+
+    The rows are dealt out before they are gathered: as lists of one or two entries they would take three times the space.
+    """
+    lists = rows.select("doc_id", *fields).repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("found"))
     return texts.join(lists.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "found")
 
 
