@@ -1,7 +1,7 @@
 """Whole texts as numpy byte buffers: word boundaries, rolling hashes and window anchors without a Python object per word.
 
 Arrow hands a batch of texts over as one contiguous UTF-8 buffer, so every helper here works on many
-texts in a few vectorised passes. Batches are cut into slices of about a megabyte to bound memory; a
+texts in a few vectorised passes. Batches are cut into slices of a quarter megabyte to bound memory; a
 longer text forms a slice of its own.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 

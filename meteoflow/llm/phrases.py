@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from meteoflow.llm import buffers, corpus
 from meteoflow.session import work_dir
 
+#: Bytes of text in an index segment.
+SEGMENT_BYTES = 1 << 20
 #: Bytes of benchmark text that are looked up at a time, and so sent to every task. Larger benchmarks take more turns.
 BLOCK_BYTES = 4 << 20
 
@@ -41,7 +43,7 @@ def build_index(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id")
             data, bounds = buffers.text_buffer(batch.column("text"))
-            for lo, hi in buffers.slices(bounds):
+            for lo, hi in buffers.slices(bounds, SEGMENT_BYTES):
                 codes, words = _terms(data[bounds[lo] : bounds[hi]], bounds[lo : hi + 1] - bounds[lo])
                 order = np.argsort(codes, kind="stable")
                 ends = np.flatnonzero(np.diff(codes[order], append=~codes[order][-1:])) + 1 if len(codes) else np.zeros(0, np.int64)
