@@ -181,6 +181,19 @@ def held_out() -> F.Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
 
 
+def reject_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose text scores below 0.5. Labels of the held-out fifth are not used."""
+    model = train(docs, labels.where(~held_out()))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = buffers.text_buffer(batch.column("text"))
+            found = [model.score(data[bounds[lo] : bounds[hi]], bounds[lo : hi + 1] - bounds[lo]) for lo, hi in buffers.slices(bounds)]
+            yield batch.filter(pa.array(np.concatenate(found or [np.zeros(0)]) < 0.5))
+
+    return docs.mapInArrow(scan, docs.schema)
+
+
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Scores every document with a model learnt from the labels outside the held-out fifth.
 
