@@ -28,6 +28,8 @@ WIDTH = BUCKETS + len(PATTERNS)
 REPEATED = 3
 VOTERS = 96
 FEATURES = 1024
+#: Penalty on the classifier's squared weights.
+RIDGE = 0.3
 
 _LOWER = buffers.lower_ascii()
 _LETTERS = np.zeros(256, dtype=bool)
@@ -128,13 +130,16 @@ def fit(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.nd
         return out
 
     target = label_model((dense(voters) > 0).astype(float), np.where(labels == 1, 0.95, 0.05))
-    x, beta, bias = dense(used), np.zeros(len(used)), np.log(share / (1 - share))
-    step, moment = 1.0 / (0.25 * (x * x).sum(axis=1).max() + 0.25), np.zeros(len(used))
-    for i in range(400):  # accelerated gradient steps
-        ahead = beta + i / (i + 3) * (beta - moment)
-        slope = 1 / (1 + np.exp(-np.clip(x @ ahead + bias, -30, 30))) - target
-        moment, beta = beta, ahead - 40 * step * (slope @ x / len(x) * 25 + 1e-3 * ahead)
-        bias -= slope.mean()
+    x = np.column_stack([dense(used), np.ones(len(labels))])
+    beta, ridge = np.zeros(len(used) + 1), np.append(np.full(len(used), RIDGE), 1e-3)
+    for _ in range(12):  # Newton steps on the ridge-penalised likelihood, which has one optimum
+        chance = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
+        curve = (x * np.maximum(chance * (1 - chance), 1e-5)[:, None]).T @ x
+        change = np.linalg.solve(curve + np.diag(ridge), x.T @ (target - chance) - ridge * beta)
+        beta += change
+        if np.abs(change).max() < 1e-4:
+            break
+    beta, bias = beta[:-1], beta[-1]
     weights[used] = beta
     return ToxicityModel(weights, float(bias))
 
