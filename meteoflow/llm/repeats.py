@@ -69,11 +69,18 @@ def as_rows(columns: dict[str, np.ndarray], known: np.ndarray, across: bool) ->
     )
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 2500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds what a worker holds at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def runs(texts: DataFrame, units: Units, window: int, gram: int, across: bool) -> DataFrame:
     """Every text's runs of windows; `known` marks those that stand earlier in the same batch."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             batch = batch.filter(batch.column("doc_id").is_valid())
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             data, bounds = buffers.text_buffer(batch.column("text"))

@@ -21,7 +21,7 @@ from meteoflow.llm import buffers, corpus, repeats
 
 def _extend(window: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in repeats.in_parts(batches):
             row, run = repeats.listed(batch.column("found"))
             if not len(row):
                 continue
@@ -45,7 +45,7 @@ def _extend(window: int):
 
 def _cut(window: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in repeats.in_parts(batches):
             row, run = repeats.listed(batch.column("found"))
             edges = np.searchsorted(row, np.arange(len(batch) + 1))
             kept, words, removed = [], [], []
