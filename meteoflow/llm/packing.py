@@ -29,13 +29,13 @@ GROUP = 16_384
 #: Emptiest bins of a group whose pieces get another turn.
 RETRIED = 12
 #: Distinct words whose ids a worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-#: A full stop or comma that closes a word: the tokenizer takes it apart from the word anyway.
-_CLOSING = re.compile(rb"[.,](?<=[a-z][.,])(?=[ \n])")
+#: A full stop or comma after a Latin letter that closes a word: the tokenizer takes it apart from the word anyway.
+_CLOSING = re.compile(rb"[.,](?:(?<=[a-z][.,])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf][.,]))(?=[ \n])")
 
 
 class WordTokenizer:

@@ -23,7 +23,7 @@ def parse_lines(text: Column) -> Column:
         signs = F.regexp_extract(line, QUOTED, 0)
         content = F.regexp_replace(line, QUOTED, "")
         level = F.length(signs) - F.length(F.replace(signs, F.lit(">")))
-        return F.struct(level.alias("level"), content.alias("content"), F.when(_normal(content) != "", F.xxhash64(_normal(content), F.length(content))).alias("hash"))
+        return F.struct(level.alias("level"), content.alias("content"), F.when(_normal(content) != "", F.xxhash64(_normal(content), F.length(_normal(content)))).alias("hash"))
 
     return F.transform(F.split(text, "\r?\n", -1), parsed)
 

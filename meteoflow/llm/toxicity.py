@@ -81,6 +81,7 @@ def label_model(votes: np.ndarray, given: np.ndarray, rounds: int = 20) -> np.nd
     for _ in range(rounds):
         on = (posterior @ votes + 0.1) / (posterior.sum() + 1)
         off = ((1 - posterior) @ votes + 0.1 * votes.mean(axis=0)) / ((1 - posterior).sum() + 1)
+        on, off = np.clip(on, 1e-4, 1 - 1e-4), np.clip(off, 1e-4, 1 - 1e-4)
         rest = votes - posterior[:, None] * on - (1 - posterior)[:, None] * off
         spread = rest.T @ rest
         scale = np.sqrt(np.maximum(np.diag(spread), 1e-9))
