@@ -21,7 +21,7 @@ MIN_EPOCH_SECONDS = -62135596800  # 0001-01-01 00:00:00
 MAX_EPOCH_SECONDS = 253402300799  # 9999-12-31 23:59:59
 
 # Parse options: JSON's NaN/Infinity tokens are numbers; malformed input gives nulls.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 def payload_text(value: Column | str = "value") -> Column:
@@ -32,11 +32,14 @@ def payload_text(value: Column | str = "value") -> Column:
 def parse_envelope(text: Column | str = "value") -> Column:
     """Parse JSON text against the fixed envelope schema.
 
-    Invalid, truncated or non-object JSON gives a struct whose fields are null
-    (or null for a null input); unknown fields are ignored.
+    Invalid, truncated or non-object JSON gives null, as does text before or
+    after the object; unknown fields are ignored.  The text is read as the
+    only element of an array: a cut payload then breaks the array, and two
+    joined objects make it longer than one.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, ENVELOPE, JSON_OPTIONS)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(ENVELOPE), JSON_OPTIONS)
+    return F.get(F.get(F.filter(F.array(parsed), lambda found: F.size(found) == 1), 0), 0)
 
 
 def longitude_of(coord: Column) -> Column:
@@ -112,26 +115,10 @@ def flatten_readings(records: DataFrame, keep: list[str] | None = None) -> DataF
     )
 
 
-# Raw view of a payload: each top-level field kept as JSON text, so that a
-# record parses unless the payload itself is not a readable JSON object.
-_RAW_ENVELOPE = T.StructType(
-    [
-        T.StructField("coord", T.StringType()),
-        T.StructField("list", T.StringType()),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
-
-
 def is_json_object(text: Column) -> Column:
     """True when the text is one readable JSON object (NaN allowed as a number).
 
     Null for a null input.  Top-level arrays, scalars, invalid and truncated
     JSON give false.
     """
-    raw = F.from_json(
-        text,
-        _RAW_ENVELOPE,
-        {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
-    return F.when(text.isNotNull(), raw["_corrupt_record"].isNull() & F.ltrim(text, F.lit(" \t\r\n")).startswith("{"))
+    return F.when(text.isNotNull(), parse_envelope(text).isNotNull())

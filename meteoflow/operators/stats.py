@@ -8,6 +8,7 @@ histograms of distinct values; gaps are found from per-hour summaries.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,7 +81,6 @@ def sigma_clipped_daily_mean(
     readings: DataFrame,
     k: float = 3.0,
     cut: Callable[[DataFrame], DataFrame] | None = None,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Per (UTC date, city): mean after repeatedly dropping values beyond ``k`` standard deviations.
 
@@ -89,6 +89,8 @@ def sigma_clipped_daily_mean(
     when nothing is dropped.  Rounds run on a histogram of (group, value,
     count), whose size is bounded by the distinct temperatures per day and
     city however many readings there are; finished groups leave the loop.
+    Every round drops at least one value of each group still in the loop, so
+    it ends, and no group is left out.
     ``cut`` cuts the lineage between rounds (for example
     ``DataFrame.checkpoint``).
     """
@@ -101,7 +103,7 @@ def sigma_clipped_daily_mean(
     totals = hist.groupBy(*key).agg(F.sum("n").alias("total"))
     active = hist.withColumn("kept", F.lit(True))
     finished: list[DataFrame] = []
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         kept = active.where("kept")
         moments = kept.groupBy(*key).agg(
             F.sum("n").alias("cnt"),

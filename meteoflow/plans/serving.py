@@ -14,14 +14,18 @@ from meteoflow.operators import serving
 
 
 class InvalidSnapshotError(ValueError):
-    """The snapshot holds rows the serving table would refuse; nothing was written."""
+    """The snapshot holds rows the serving table would refuse; nothing was written.
 
-    def __init__(self, violations: list):
-        self.violations = violations
-        super().__init__(f"{len(violations)} snapshot key(s) the serving table would refuse: {violations[:5]}")
+    ``violations`` is the full list as a DataFrame, ``total`` its length; the
+    message shows the first few.
+    """
+
+    def __init__(self, violations: DataFrame, total: int):
+        self.violations, self.total = violations, total
+        super().__init__(f"{total} snapshot key(s) the serving table would refuse, such as {violations.limit(5).collect()}")
 
 
-def serve_daily_stats(snapshot: DataFrame, store, max_listed: int = 100) -> DataFrame:
+def serve_daily_stats(snapshot: DataFrame, store) -> DataFrame:
     """Validate the snapshot, replace the serving table's rows with it, and count them back.
 
     Invalid keys (null, over-long city, duplicate) are listed with their
@@ -29,9 +33,10 @@ def serve_daily_stats(snapshot: DataFrame, store, max_listed: int = 100) -> Data
     refused with :class:`InvalidSnapshotError` and the table keeps its rows.
     Returns the table's row count after the load.
     """
-    listed = serving.check_served_key(snapshot).limit(max_listed).collect()
-    if listed:
-        raise InvalidSnapshotError(listed)
+    violations = serving.check_served_key(snapshot)
+    total = violations.count()
+    if total:
+        raise InvalidSnapshotError(violations, total)
     store.replace_contents(serving.conform_served_schema(snapshot))
     return store.row_count()
 

@@ -40,11 +40,11 @@ def live_table_sink(target: SqlTarget, table: str) -> BatchSink:
     return write
 
 
-def table_sink(store) -> BatchSink:
-    """Sink that appends a micro-batch to a table store (JDBC or catalog), columns bound by name."""
+def table_sink(store, stream_name: str) -> BatchSink:
+    """Sink that appends a micro-batch to a catalog table, retry-safe: a repeated batch replaces its own rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.append(batch)
+        store.append(batch, history.batch_key(stream_name, batch_id))
 
     return write
 

@@ -80,6 +80,10 @@ EDGE_CASES = [
     (BASE.replace("1704067200", "1704067200000"), 1),
     (BASE.replace("1704067200", "9223372036854775807"), 1),
     (BASE.replace("{", "{\n\t", 1).replace(", ", ",\n  "), 1),
+    (BASE.replace('"', "'"), 0),  # made-up faults: single quotes, text after the object, two joined objects
+    (BASE + " x", 0),
+    (BASE + BASE, 0),
+    (BASE + "," + BASE, 0),
 ]
 
 
@@ -167,6 +171,6 @@ def test_decode_has_one_parse_and_no_shuffle(spark, sf001):
     assert "Exchange" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
-def test_quarantine_parses_each_payload_at_most_twice(spark, sf001):
+def test_quarantine_parses_each_payload_once(spark, sf001):
     plan = quality.quarantine_bad_messages(spark.read.parquet(f"{sf001}/sensor_messages.parquet"))
-    assert plan._jdf.queryExecution().executedPlan().toString().count("from_json") == 2
+    assert plan._jdf.queryExecution().executedPlan().toString().count("from_json") == 1

@@ -8,6 +8,7 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteoflow import schemas
 from meteoflow.operators import readings as readings_ops
@@ -132,13 +133,55 @@ def test_fan_out_gives_both_sinks_one_ingest_time_per_batch(spark, sf001):
     root = work_dir(spark, "test-fanout")
     live = CatalogTable(spark, "test_live", work_dir(spark, "test-live"), schemas.READING).create()
     records = topic.read_recorded_stream(spark, tables.table_path(sf001, "sensor_messages"))
-    sinks = [ingest.history_sink(f"{root}/h", "t"), ingest.table_sink(live)]
+    sinks = [ingest.history_sink(f"{root}/h", "t"), ingest.table_sink(live, "t")]
     ingest.run_to_end(ingest.start_ingest(records, sinks, f"{root}/ck", {"availableNow": True}))
     hist = history.read_history(spark, f"{root}/h")
     assert bag(hist.collect()) == bag(live.read().collect())
     assert hist.select("ingested_at").distinct().count() == 1
 
 
+def test_a_retried_batch_is_in_both_sinks_once(spark, sf0001):
+    root = work_dir(spark, "test-retry")
+    live = CatalogTable(spark, "test_retried", work_dir(spark, "test-retried"), schemas.READING).create()
+    records = topic.read_recorded_stream(spark, tables.table_path(sf0001, "sensor_messages"))
+    failures = iter([True])
+
+    def fail_once(batch, batch_id):
+        if next(failures, False):
+            raise RuntimeError("stopped after both writes")
+
+    sinks = [ingest.history_sink(f"{root}/h", "r"), ingest.table_sink(live, "r"), fail_once]
+    with pytest.raises(Exception, match="stopped after both writes"):
+        ingest.run_to_end(ingest.start_ingest(records, sinks, f"{root}/ck", {"availableNow": True}))
+    ingest.run_to_end(ingest.start_ingest(records, sinks, f"{root}/ck", {"availableNow": True}))
+    want = readings_ops.decode_readings(tables.topic_records(spark, sf0001)).drop("ingested_at")
+    assert bag(live.read().drop("ingested_at").collect()) == bag(want.collect())
+    assert bag(history.read_history(spark, f"{root}/h").collect()) == bag(live.read().collect())
+
+
+def test_a_city_over_the_limit_fails_the_append(spark):
+    schema = T.StructType([T.StructField("city", T.StringType())])
+    store = CatalogTable(spark, "test_lengths", work_dir(spark, "test-lengths"), schema, {"city": 50}).create()
+    store.append(spark.createDataFrame([("x" * 50,), (None,)], schema))
+    with pytest.raises(Exception, match="longer than 50"):
+        store.append(spark.createDataFrame([("x" * 51,)], schema))
+    assert store.read().count() == 2
+
+
+def test_every_invalid_key_is_listed(spark, sf0001):
+    row = tables.served_stats(spark, sf0001).limit(1)
+    bad = row.crossJoin(spark.range(120)).withColumn("city", F.concat(F.lit("c" * 51), F.col("id").cast("string"))).drop("id")
+    with pytest.raises(serving_jobs.InvalidSnapshotError, match="^120 snapshot") as caught:
+        serving_jobs.serve_daily_stats(bad, None)
+    assert caught.value.total == caught.value.violations.count() == 120
+
+
+def test_kafka_options_name_start_and_tolerance():
+    options = topic.kafka_options("broker:9092")
+    assert options["kafka.bootstrap.servers"] == "broker:9092" and options["subscribe"] == "weather_data"
+    assert options["startingOffsets"] == "latest" and options["failOnDataLoss"] == "false"
+
+
 def test_resume_continues_after_the_last_committed_batch(spark, sf001):
     root = work_dir(spark, "test-resume")
     recs = tables.topic_records(spark, sf001)
