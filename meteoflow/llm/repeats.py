@@ -74,6 +74,7 @@ def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 2500) -> Iterator[pa
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.slice(at, rows)
+            pa.default_memory_pool().release_unused()
 
 
 def runs(texts: DataFrame, units: Units, window: int, gram: int, across: bool) -> DataFrame:
