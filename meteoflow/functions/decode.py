@@ -35,9 +35,12 @@ def parse_envelope(text: Column | str = "value") -> Column:
     Invalid, truncated or non-object JSON gives null, as does text before or
     after the object; unknown fields are ignored.  The text is read as the
     only element of an array: a cut payload then breaks the array, and two
-    joined objects make it longer than one.
+    joined objects make it longer than one.  ``NaN`` and the infinities are
+    numbers only without quotes; ``from_json`` would also take them as
+    strings, so such a string is first replaced by one that is no number.
     """
     text = F.col(text) if isinstance(text, str) else text
+    text = F.regexp_replace(text, '"(NaN|[+-]?(INF|Infinity))"', '"-"')
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(ENVELOPE), JSON_OPTIONS)
     return F.get(F.get(F.filter(F.array(parsed), lambda found: F.size(found) == 1), 0), 0)
 

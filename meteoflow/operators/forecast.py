@@ -1,13 +1,10 @@
 """Next-day mean temperature forecast per city from recent daily statistics.
 
-Features for a (city, day): that day's mean temperature, the means one and
-two calendar days before, and the mean of the last seven days' means.  The
-label is the next calendar day's mean.  One linear regression (Spark MLlib,
-fitted with distributed aggregation) is trained on days before a cut-off
-and scored on the rest; the latest day of each city gets a forecast with no
-known outcome yet.  Readings outside the plausible temperature range
-(sentinel values such as -999) are left out before the daily means are
-taken, so one broken sensor cannot swing a day.
+A linear regression (Spark MLlib, fitted with distributed aggregation) learns how far the next
+calendar day's mean will move from today's.  It sees how today's mean differs from the means one
+and two days before, from the last seven days' mean and from the city's mean over all days so
+far.  Readings outside the plausible temperature range (sentinel values such as -999) are left
+out before the daily means are taken, so one broken sensor cannot swing a day.
 """
 
 from __future__ import annotations
@@ -22,52 +19,47 @@ from pyspark.sql import functions as F
 from meteoflow.operators.quality import TEMPERATURE_RANGE
 from meteoflow.operators.rollup import daily_mean_temperature
 
-FEATURES = ("t0", "t1", "t2", "t7")
+FEATURES = ("from_1_day", "from_2_days", "from_week", "from_usual")
 
 
 def daily_features(readings: DataFrame) -> DataFrame:
-    """Per (city, date): lagged daily means and the next day's mean (null when unknown)."""
+    """Per city and target date: the mean of the day before, features from days before, and the actual mean.
+
+    A missing earlier day counts as no difference.  The windows run over one row per city and day.
+    """
     plausible = readings.where(F.col("temperature").between(*TEMPERATURE_RANGE))
-    daily = daily_mean_temperature(plausible).select("city", "date", F.col("daily_avg").alias("t0"))
+    days = Window.partitionBy("city").orderBy(F.unix_date("date"))
 
-    def shifted(days: int, name: str) -> DataFrame:
-        return daily.select("city", F.date_add("date", days).alias("date"), F.col("t0").alias(name))
+    def mean_over(first: int, last: int):
+        return F.avg("daily_avg").over(days.rangeBetween(first, last))
 
-    week = Window.partitionBy("city").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
-    return (
-        daily.join(shifted(1, "t1"), ["city", "date"], "left")
-        .join(shifted(2, "t2"), ["city", "date"], "left")
-        .join(shifted(-1, "label"), ["city", "date"], "left")
-        .withColumn("t7", F.avg("t0").over(week))
+    def difference(first: int, last: int):
+        return F.coalesce(F.col("daily_avg") - mean_over(first, last), F.lit(0.0))
+
+    spans = ((-1, -1), (-2, -2), (-6, 0), (Window.unboundedPreceding, 0))
+    return daily_mean_temperature(plausible).select(
+        F.date_add("date", 1).alias("date"),
+        "city",
+        F.col("daily_avg").alias("previous_avg"),
+        mean_over(1, 1).alias("actual_avg"),
+        *[difference(*span).alias(name) for name, span in zip(FEATURES, spans, strict=True)],
     )
 
 
-def forecast_next_day_temperature(readings: DataFrame, cutoff: _dt.date | None = None) -> DataFrame:
-    """Train on days before ``cutoff`` and predict every day's next-day mean.
+def forecast_next_day_temperature(readings: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Predict each city's mean temperature for every date from ``start`` to ``end``.
 
-    ``cutoff`` defaults to the 80th percentile of the days with a known
-    outcome.  Output: city, date, target_date, actual (null for the open
-    forecast), predicted, and split (train, test or forecast).
+    The model is learned from dates before ``start``.  One row per (date, city) whose city has a
+    daily mean on the day before: date, city, previous_avg (that mean), actual_avg (null while
+    unknown) and predicted_avg.  Readings on or after a date never change its prediction.  Without
+    any earlier date to learn from, the prediction is the day before.
     """
-    feats = daily_features(readings).where(F.col("t1").isNotNull() & F.col("t2").isNotNull()).cache()
-    if cutoff is None:
-        known = feats.where(F.col("label").isNotNull()).select(F.unix_date("date").cast("double").alias("d"))
-        q = known.approxQuantile("d", [0.8], 0.0)
-        cutoff = _dt.date(1970, 1, 1) + _dt.timedelta(days=int(q[0])) if q else _dt.date.max
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    train = assembler.transform(feats.where(F.col("label").isNotNull() & (F.col("date") < F.lit(cutoff))))
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01).fit(train)
-    scored = model.transform(assembler.transform(feats))
-    split = (
-        F.when(F.col("label").isNull(), F.lit("forecast"))
-        .when(F.col("date") < F.lit(cutoff), F.lit("train"))
-        .otherwise(F.lit("test"))
-    )
-    return scored.select(
-        "city",
-        "date",
-        F.date_add("date", 1).alias("target_date"),
-        F.col("label").alias("actual"),
-        F.col("prediction").alias("predicted"),
-        split.alias("split"),
-    )
+    features = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(daily_features(readings).checkpoint())
+    wanted = features.where(F.col("date").between(F.lit(start), F.lit(end)))
+    past = features.where((F.col("date") < F.lit(start)) & F.col("actual_avg").isNotNull())
+    change = F.lit(0.0)
+    if not past.isEmpty():
+        past = past.withColumn("change", F.col("actual_avg") - F.col("previous_avg"))
+        wanted = LinearRegression(labelCol="change", regParam=0.01).fit(past).transform(wanted)
+        change = F.col("prediction")
+    return wanted.select("date", "city", "previous_avg", "actual_avg", (F.col("previous_avg") + change).alias("predicted_avg"))

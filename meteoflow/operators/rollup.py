@@ -21,6 +21,19 @@ def finite(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def _daily_aggregates() -> list[Column]:
+    return [
+        F.avg("temperature").alias("avg_temperature"),
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"),
+        F.avg("humidity").alias("avg_humidity"),
+        F.min("humidity").alias("min_humidity"),
+        F.max("humidity").alias("max_humidity"),
+        F.avg("pressure").alias("avg_pressure"),
+        F.count(F.lit(1)).alias("record_count"),
+    ]
+
+
 def daily_stats(readings: DataFrame, zone: str = timefn.UTC) -> DataFrame:
     """Per (date, city): temperature, humidity and pressure statistics and a row count.
 
@@ -31,16 +44,7 @@ def daily_stats(readings: DataFrame, zone: str = timefn.UTC) -> DataFrame:
     """
     return (
         readings.groupBy(timefn.event_date("timestamp", zone).alias("date"), F.col("city"))
-        .agg(
-            F.avg("temperature").alias("avg_temperature"),
-            F.min("temperature").alias("min_temperature"),
-            F.max("temperature").alias("max_temperature"),
-            F.avg("humidity").alias("avg_humidity"),
-            F.min("humidity").alias("min_humidity"),
-            F.max("humidity").alias("max_humidity"),
-            F.avg("pressure").alias("avg_pressure"),
-            F.count(F.lit(1)).alias("record_count"),
-        )
+        .agg(*_daily_aggregates())
         .select(*DAILY_STATS_COLUMNS)
     )
 
@@ -263,21 +267,41 @@ def merge_touched_days(
     New readings are those ingested at or after ``since``.  Their keys are
     recomputed over the whole history; untouched snapshot rows are kept as
     they are.  Keys match null-safely, so a null-date group is refreshed too.
+
+    The aggregation itself notes whether a key has a new reading, so readings
+    are combined before the shuffle and never joined: only the small table of
+    refreshed keys meets the snapshot.
     """
-    keyed = readings.withColumn("date", timefn.event_date("timestamp", zone))
-    touched = (
-        keyed.where(F.col("ingested_at") >= F.lit(since).cast("timestamp")).select("date", "city").distinct()
-    )
-    # Null-safe semi join: readings of touched keys only, then the usual roll-up.
-    relevant = keyed.alias("r").join(
-        touched.alias("t"),
-        F.col("r.date").eqNullSafe(F.col("t.date")) & F.col("r.city").eqNullSafe(F.col("t.city")),
-        "left_semi",
+    is_new = F.col("ingested_at") >= F.lit(since).cast("timestamp")
+    refreshed = (
+        readings.groupBy(timefn.event_date("timestamp", zone).alias("date"), F.col("city"))
+        .agg(*_daily_aggregates(), F.max(is_new).alias("touched"))
+        .where("touched")
     )
-    refreshed = daily_stats(relevant.drop("date"), zone)
     kept = snapshot.alias("s").join(
-        touched.alias("t"),
+        refreshed.select("date", "city").alias("t"),
         F.col("s.date").eqNullSafe(F.col("t.date")) & F.col("s.city").eqNullSafe(F.col("t.city")),
         "left_anti",
     )
-    return kept.select(*DAILY_STATS_COLUMNS).unionByName(refreshed)
+    return kept.select(*DAILY_STATS_COLUMNS).unionByName(refreshed.select(*DAILY_STATS_COLUMNS))
+
+
+def current_daily_view(served: DataFrame, readings: DataFrame) -> DataFrame:
+    """Daily statistics up to now: served days, completed with the readings that arrived since.
+
+    The latest served day may have been incomplete when it was served, so it
+    and all later days come from ``readings`` (source ``speed``); earlier
+    served rows are returned as they are (source ``batch``).  Only that one
+    date reaches the driver, which lets the scan skip all older readings.
+    """
+    latest = served.agg(F.max("date")).first()[0]
+    recent = readings.where(F.col("timestamp").isNotNull())
+    if latest is not None:
+        start = timefn.utc(latest.year, latest.month, latest.day)
+        recent = recent.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
+    speed = daily_stats(recent).select(
+        *[F.col(c).cast("double").alias(c) if c in ("min_humidity", "max_humidity") else F.col(c) for c in DAILY_STATS_COLUMNS],
+        F.lit("speed").alias("source"),
+    )
+    batch = served.where(F.col("date") < F.lit(latest)).select(*DAILY_STATS_COLUMNS, F.lit("batch").alias("source"))
+    return batch.unionByName(speed)

@@ -74,6 +74,11 @@ def pivot_city_daily_temperature(spark: SparkSession, tables_dir: str) -> DataFr
     return rollup.pivot_city_daily_temperature(tables.reading_history(spark, tables_dir))
 
 
+def current_daily_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Served daily statistics, completed with the readings that arrived since."""
+    return rollup.current_daily_view(tables.served_stats(spark, tables_dir), tables.reading_history(spark, tables_dir))
+
+
 # DuckDB SQL stating what each job computes, over tables registered under their names; tests
 # compare each job with it.  Days are taken in UTC explicitly.
 _UTC_DATE = """CAST(timezone('UTC', "timestamp") AS DATE)"""
@@ -87,6 +92,14 @@ SELECT {_UTC_DATE} AS date, city,
 FROM reading_history GROUP BY ALL
 """
 
+CURRENT_DAILY_VIEW_SQL = f"""
+WITH latest AS (SELECT max(date) AS day FROM served_stats)
+SELECT s.*, 'batch' AS source FROM served_stats s, latest WHERE s.date < latest.day
+UNION ALL
+SELECT d.*, 'speed' FROM ({DAILY_STATS_SQL}) d, latest
+WHERE d.date IS NOT NULL AND (latest.day IS NULL OR d.date >= latest.day)
+"""
+
 DAILY_STATS_LOCAL_DAY_SQL = """
 SELECT CAST(timezone('Asia/Ho_Chi_Minh', "timestamp") AS DATE) AS date, city,
        avg(temperature) AS avg_temperature, min(temperature) AS min_temperature,

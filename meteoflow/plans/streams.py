@@ -33,7 +33,7 @@ def _append_and_read(spark: SparkSession, stream: DataFrame, name: str, schema:
     root = work_dir(spark, name)
     query = ingest.start_append(stream, f"{root}/data", f"{root}/checkpoint", trigger)
     ingest.run_to_end(query)
-    return read_parquet(spark, f"{root}/data", schema)
+    return read_parquet(spark, f"{root}/data", schema, missing_ok=True)
 
 
 def read_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def stream_parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "raw-readings")
     query = ingest.start_raw_sink(_topic_stream(spark, tables_dir), f"{root}/data", f"{root}/checkpoint")
     ingest.run_to_end(query)
-    return read_parquet(spark, f"{root}/data", schemas.FLAT_READING)
+    return read_parquet(spark, f"{root}/data", schemas.FLAT_READING, missing_ok=True)
 
 
 def stream_late_reading_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,14 +111,15 @@ def stream_sliding_window_avg(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_daily_stats_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily statistics per city from the topic stream, closed by a two-day watermark.
+    """Daily statistics per city from the topic stream; a day is emitted once, when it closes two days after its end.
 
-    Each day is emitted once its window closes; readings arriving after the
-    watermark has passed their day are dropped.
+    Readings that reach the topic after their day has closed are dropped.
     """
-    readings = readings_ops.decode_readings(_topic_stream(spark, tables_dir))
-    stream = windows.daily_stats_with_watermark(readings)
-    return _append_and_read(spark, stream, "watermarked-daily", schemas.DAILY_STATS)
+    root = work_dir(spark, "closed-days")
+    query = windows.start_daily_parts(_topic_stream(spark, tables_dir), root, f"{root}/checkpoint", trigger=BOUNDED)
+    ingest.run_to_end(query)
+    windows.emit_closed_days(spark, root)
+    return windows.read_closed_days(spark, root)
 
 
 def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,12 +52,12 @@ def append_history(readings: DataFrame, root: str, key: str) -> None:
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """The whole history, nine columns; an empty or missing history has zero rows."""
-    return read_parquet(spark, root, _STORED).select(*schemas.READING_COLUMNS)
+    return read_parquet(spark, root, _STORED, missing_ok=True).select(*schemas.READING_COLUMNS)
 
 
 def read_history_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """The history with its ``date`` partition column, for date-pruned queries."""
-    return read_parquet(spark, root, _STORED).drop(BATCH_PARTITION)
+    return read_parquet(spark, root, _STORED, missing_ok=True).drop(BATCH_PARTITION)
 
 
 def read_recent(spark: SparkSession, root: str, as_of, lookback) -> DataFrame:

@@ -18,15 +18,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema``; a missing path gives zero rows."""
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None, missing_ok: bool = False) -> DataFrame:
+    """Read Parquet at ``path`` with ``schema``; a missing path raises, or gives zero rows if ``missing_ok``."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     try:
         return reader.parquet(path)
-    except Exception as exc:  # a missing folder is an empty table, anything else propagates
-        if schema is not None and "PATH_NOT_FOUND" in str(exc):
+    except Exception as exc:
+        if missing_ok and schema is not None and "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)
         raise
 

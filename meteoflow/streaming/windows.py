@@ -9,14 +9,21 @@ aggregation over the same input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meteoflow.functions import decode, timefn
+from meteoflow.operators.readings import decode_readings
+from meteoflow.schemas import DAILY_STATS, DAILY_STATS_COLUMNS
 from meteoflow.sources.tables import read_parquet
 
 BATCH_COLUMN = "batch_id"
+MEASURES = ("temperature", "humidity", "pressure")
+
+_PROGRESS = T.StructType([T.StructField("latest", T.LongType())])
+_DAYS = T.StructType([*DAILY_STATS.fields, T.StructField("upto", T.LongType())])
 
 
 def hourly_window_counts(readings: DataFrame) -> DataFrame:
@@ -39,42 +46,89 @@ def sliding_window_avg(readings: DataFrame, length: str = "1 hour", slide: str =
     )
 
 
-def daily_stats_with_watermark(readings: DataFrame, delay: str = "2 days") -> DataFrame:
-    """Daily statistics per city, finalised once the watermark passes the day.
+def closing_time(day: Column | str, delay_days: int) -> Column:
+    """The instant at which a UTC day stops taking readings: ``delay_days`` after its end, in epoch microseconds."""
+    day = F.col(day) if isinstance(day, str) else day
+    return (F.unix_date(day) + F.lit(1 + delay_days)).cast("bigint") * F.lit(86_400_000_000)
 
-    Readings whose event time is older than the watermark (latest event time
-    seen minus ``delay``) are dropped, so state stays bounded; in append
-    mode each day is emitted once, when it closes.
-    """
+
+def daily_parts(records: DataFrame, delay_days: int) -> DataFrame:
+    """Mergeable daily statistics per city of the readings that reached the topic before their day closed."""
+    readings = decode_readings(records.withColumnRenamed("timestamp", "broker_time"), keep=["broker_time"])
+    dated = readings.withColumn("date", timefn.event_date("timestamp"))
     return (
-        readings.where(F.col("timestamp").isNotNull())
-        .withWatermark("timestamp", delay)
-        .groupBy(F.window("timestamp", "1 day").alias("w"), F.col("city"))
+        dated.where(F.unix_micros("broker_time") < closing_time("date", delay_days))
+        .groupBy("date", "city")
         .agg(
-            F.avg("temperature").alias("avg_temperature"),
-            F.min("temperature").alias("min_temperature"),
-            F.max("temperature").alias("max_temperature"),
-            F.avg("humidity").alias("avg_humidity"),
-            F.min("humidity").alias("min_humidity"),
-            F.max("humidity").alias("max_humidity"),
-            F.avg("pressure").alias("avg_pressure"),
+            *[f(c).alias(f"{name}_{c}") for c in MEASURES for name, f in (("sum", F.sum), ("count", F.count), ("min", F.min), ("max", F.max))],
             F.count(F.lit(1)).alias("record_count"),
         )
-        .select(
-            timefn.event_date(F.col("w.start")).alias("date"),
-            "city",
-            "avg_temperature",
-            "min_temperature",
-            "max_temperature",
-            "avg_humidity",
-            "min_humidity",
-            "max_humidity",
-            "avg_pressure",
-            "record_count",
+    )
+
+
+def merge_daily_parts(parts: DataFrame) -> DataFrame:
+    """Daily statistics from the parts that micro-batches left."""
+
+    def mean(c: str) -> Column:
+        return F.try_divide(F.sum(f"sum_{c}").cast("double"), F.sum(f"count_{c}")).alias(f"avg_{c}")
+
+    return (
+        parts.groupBy("date", "city")
+        .agg(
+            *[mean(c) for c in MEASURES],
+            *[f(f"{name}_{c}").alias(f"{name}_{c}") for c in MEASURES for name, f in (("min", F.min), ("max", F.max))],
+            F.sum("record_count").alias("record_count"),
         )
+        .select(*DAILY_STATS_COLUMNS)
     )
 
 
+def start_daily_parts(
+    records: DataFrame, root: str, checkpoint: str, delay_days: int = 2, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep daily statistics of a topic stream as parts, one small set per micro-batch.
+
+    Whether a reading is too late depends on its own broker time alone, so
+    neither the batching nor the order in which records are read changes
+    the result.  No state is held between batches, and a retried batch
+    replaces its own files.  ``emit_closed_days`` turns parts into days.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        progress = batch.agg(F.max(F.unix_micros("timestamp")).alias("latest"))
+        for rows, name in ((daily_parts(batch, delay_days), "parts"), (progress, "progress")):
+            rows.write.mode("overwrite").parquet(f"{root}/{name}/{BATCH_COLUMN}={batch_id}")
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def emit_closed_days(spark: SparkSession, root: str, delay_days: int = 2) -> None:
+    """Append the days that closed since the last call to ``<root>/days``, each day once.
+
+    A day is closed when the topic's latest broker time has reached its
+    closing time.  Call this when the stream has read all that the topic
+    holds, as after an ``availableNow`` run.  A repeated call adds nothing.
+    """
+    progress = read_parquet(spark, f"{root}/progress", _PROGRESS, missing_ok=True)
+    latest = progress.agg(F.max("latest")).first()[0]
+    done = read_parquet(spark, f"{root}/days", _DAYS, missing_ok=True).agg(F.max("upto")).first()[0]
+    if latest is None or (done is not None and done >= latest):
+        return
+    closing = closing_time("date", delay_days)
+    due = spark.read.parquet(f"{root}/parts").where(closing <= latest)
+    if done is not None:
+        due = due.where(closing > done)
+    merge_daily_parts(due).write.mode("overwrite").parquet(f"{root}/days/upto={latest}")
+
+
+def read_closed_days(spark: SparkSession, root: str) -> DataFrame:
+    """The days emitted so far."""
+    return read_parquet(spark, f"{root}/days", _DAYS, missing_ok=True).select(*DAILY_STATS_COLUMNS)
+
+
 def late_reading_alerts(records: DataFrame, threshold_seconds: int = 24 * 3600) -> DataFrame:
     """Decoded readings that reached the topic more than ``threshold_seconds`` after their event time."""
     flat = decode.flatten_readings(
@@ -118,10 +172,8 @@ def read_changelog(spark: SparkSession, root: str, key: list[str], schema) -> Da
     ``max`` over (batch id, values) per key picks the last update in one
     partial aggregation.
     """
-    from pyspark.sql import types as T
-
     stored = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    log = read_parquet(spark, root, stored)
+    log = read_parquet(spark, root, stored, missing_ok=True)
     values = [c for c in schema.fieldNames() if c not in key]
     latest = log.groupBy(*key).agg(F.max(F.struct(BATCH_COLUMN, *values)).alias("v"))
     return latest.select(*key, *[F.col("v")[c].alias(c) for c in values])

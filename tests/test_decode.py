@@ -174,3 +174,10 @@ def test_decode_has_one_parse_and_no_shuffle(spark, sf001):
 def test_quarantine_parses_each_payload_once(spark, sf001):
     plan = quality.quarantine_bad_messages(spark.read.parquet(f"{sf001}/sensor_messages.parquet"))
     assert plan._jdf.queryExecution().executedPlan().toString().count("from_json") == 1
+
+
+def test_quoted_nan_is_a_string_and_bare_nan_a_number(spark):
+    payloads = [BASE.replace('"temp": 20.5', f'"temp": {v}') for v in ('"NaN"', '"-Infinity"', "NaN")]
+    rows = {r.offset: r for r in readings_ops.decode_readings(_records(spark, payloads), keep=["offset"]).collect()}
+    assert rows[0].temperature is None and rows[1].temperature is None and rows[0].humidity is not None
+    assert rows[2].temperature != rows[2].temperature

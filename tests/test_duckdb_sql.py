@@ -38,6 +38,7 @@ CASES = {
     "day_over_day_change": (rollups.day_over_day_change, rollups.DAY_OVER_DAY_CHANGE_SQL),
     "city_daily_ranking": (rollups.city_daily_ranking, rollups.CITY_DAILY_RANKING_SQL),
     "latest_reading_per_station": (rollups.latest_reading_per_station, rollups.LATEST_READING_PER_STATION_SQL),
+    "current_daily_view": (rollups.current_daily_view, rollups.CURRENT_DAILY_VIEW_SQL),
     "feels_like_gap": (rollups.feels_like_gap, rollups.FEELS_LIKE_GAP_SQL),
     "pivot_city_daily_temperature": (rollups.pivot_city_daily_temperature, rollups.PIVOT_CITY_DAILY_TEMPERATURE_SQL),
     "range_check_readings": (quality.range_check_readings, quality.RANGE_CHECK_READINGS_SQL),

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from meteoflow import schemas
 from meteoflow.functions.rounding import round_half_away
+from meteoflow.operators import forecast as operators_forecast
 from meteoflow.operators import reports, rollup, stats
 from meteoflow.plans import forecast, quality, statistics
+from meteoflow.sources import tables
 
 
 def _readings(spark, rows):
@@ -164,13 +166,25 @@ def test_outage_gaps_from_hour_summaries(spark):
     assert got == [(times[1], times[2], 6 * 3600 + 1800), (times[3], times[4], 6 * 3600 + 1)]
 
 
-def test_forecast_beats_climatology_on_held_out_days(spark, sf001):
+def test_forecast_beats_the_day_before_on_held_out_days(spark, sf001):
     df = forecast.forecast_next_day_temperature(spark, sf001)
-    scored = df.where("split = 'test'").select("city", "actual", "predicted").collect()
-    train = df.where("split = 'train'").select("actual").collect()
-    assert scored and train
-    mean = sum(r.actual for r in train) / len(train)
-    model = math.sqrt(sum((r.actual - r.predicted) ** 2 for r in scored) / len(scored))
-    naive = math.sqrt(sum((r.actual - mean) ** 2 for r in scored) / len(scored))
-    assert model < naive
-    assert df.where("split = 'forecast'").count() > 0
+    assert df.columns == ["date", "city", "previous_avg", "actual_avg", "predicted_avg"]
+    rows = df.collect()
+    assert all(r.predicted_avg is not None and math.isfinite(r.predicted_avg) for r in rows)
+    known = [r for r in rows if r.actual_avg is not None]
+    assert len(known) > 60
+
+    def error(column):
+        return math.sqrt(sum((r.actual_avg - r[column]) ** 2 for r in known) / len(known))
+
+    assert error("predicted_avg") < error("previous_avg")
+
+
+def test_forecast_uses_earlier_days_alone(spark, sf001):
+    hist = tables.reading_history(spark, sf001)
+    start, end = dt.date(2025, 4, 1), dt.date(2025, 4, 11)
+    cut = hist.where("timestamp < TIMESTAMP '2025-04-10 00:00:00Z'")
+    whole, part = ({(r.date, r.city): r.predicted_avg for r in operators_forecast.forecast_next_day_temperature(h, start, end).collect()} for h in (hist, cut))
+    assert part and all(abs(whole[k] - v) < 1e-9 for k, v in part.items())
+    first_day = operators_forecast.forecast_next_day_temperature(hist, dt.date(1990, 1, 1), end).collect()
+    assert first_day and all(r.predicted_avg == r.previous_avg for r in first_day)  # nothing to learn from

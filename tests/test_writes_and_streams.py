@@ -239,16 +239,58 @@ def test_recent_read_prunes_history_days(spark, sf001):
     assert "PartitionFilters: [isnotnull(date" in plan
 
 
-def test_watermarked_days_equal_batch_daily_stats(spark, sf001):
-    from meteoflow.plans import streams
+def test_days_close_by_broker_time_whatever_the_batches(spark, sf001):
+    records = tables.topic_records(spark, sf001)
+    late = dt.timedelta(days=3)  # a day closes two days after its end
+    readings = readings_ops.decode_readings(records.withColumnRenamed("timestamp", "broker"), keep=["broker"]).where("timestamp is not null")
+    latest = records.agg(F.max("timestamp")).first()[0]
+    want = {}
+    for r in readings.collect():
+        day = dt.datetime.combine(r.timestamp.date(), dt.time())
+        if r.broker < day + late <= latest:
+            want.setdefault((day.date(), r.city), []).append(r)
+    root = work_dir(spark, "test-closed")
+    records.orderBy(F.xxhash64("offset", "partition")).repartition(5).write.parquet(f"{root}/topic")
+    for _ in range(2):  # a second run emits nothing again
+        stream = topic.read_recorded_stream(spark, f"{root}/topic", max_files_per_trigger=1)
+        ingest.run_to_end(windows.start_daily_parts(stream, root, f"{root}/ck", trigger={"availableNow": True}))
+        windows.emit_closed_days(spark, root)
+    got = windows.read_closed_days(spark, root).collect()
+    assert len(got) == len(want) > 0
+    for r in got:
+        rows = want[r.date, r.city]
+        assert r.record_count == len(rows)
+        humidity = [x.humidity for x in rows if x.humidity is not None]
+        assert r.max_humidity == max(humidity, default=None)
+        assert r.avg_humidity == (pytest.approx(sum(humidity) / len(humidity)) if humidity else None)
+
+
+def test_days_that_close_later_are_emitted_by_a_later_run(spark):
+    # Made-up topic: one reading on each of two days, then an unreadable record that only moves the time on.
+    def record(offset, when, value):
+        return (None, value, "t", 0, offset, when, 0)
+
+    def reading(day):
+        seconds = int(dt.datetime(2025, 1, day, 6, tzinfo=dt.timezone.utc).timestamp())
+        return b'{"coord": [1.0, 2.0], "list": [{"dt": %d, "main": {"temp": 5.0}}]}' % seconds
+
+    root, seen = work_dir(spark, "test-later"), []
+    waves = [
+        [record(0, dt.datetime(2025, 1, 1, 7), reading(1)), record(1, dt.datetime(2025, 1, 4), reading(2)), record(2, dt.datetime(2025, 1, 4), reading(1))],
+        [record(3, dt.datetime(2025, 1, 5), None)],
+    ]
+    for wave in waves:
+        spark.createDataFrame(wave, schemas.TOPIC_RECORD).coalesce(1).write.mode("append").parquet(f"{root}/topic")
+        stream = topic.read_recorded_stream(spark, f"{root}/topic")
+        ingest.run_to_end(windows.start_daily_parts(stream, root, f"{root}/ck", trigger={"availableNow": True}))
+        windows.emit_closed_days(spark, root)
+        seen.append(sorted((r.date.day, r.record_count) for r in windows.read_closed_days(spark, root).collect()))
+    assert seen == [[(1, 1)], [(1, 1), (2, 1)]]
 
-    closed = streams.stream_daily_stats_watermark(spark, sf001).collect()
-    assert closed
-    batch = readings_ops.decode_readings(tables.topic_records(spark, sf001)).where("timestamp is not null")
-    want = {(r.date, r.city): r for r in rollup.daily_stats(batch).collect()}
-    for r in closed:
-        w = want[(r.date, r.city)]
-        assert r.record_count == w.record_count
-        assert bag([(r.min_temperature, r.max_temperature, r.min_humidity, r.max_humidity)]) == bag(
-            [(w.min_temperature, w.max_temperature, w.min_humidity, w.max_humidity)]
-        )
+
+def test_a_missing_snapshot_leaves_the_served_rows(spark, sf001):
+    store = CatalogTable(spark, "test_missing", work_dir(spark, "test-missing"), schemas.SERVED_STATS).create()
+    store.replace_contents(tables.served_stats(spark, sf001))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        serving_jobs.serve_daily_stats(history.read_snapshot(spark, work_dir(spark, "nowhere")), store)
+    assert store.row_count().first()[0] == tables.served_stats(spark, sf001).count()
