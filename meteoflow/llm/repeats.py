@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from meteoflow.llm import buffers
 
+#: Texts that a worker takes up at a time.
+PART_ROWS = 2500
+
 RUNS = "doc_id long, first int, count int, anchor long, span long, known boolean"
 
 #: Turns a slice of texts into (rolling hash of its units, index of each text's first unit).
@@ -69,7 +72,7 @@ def as_rows(columns: dict[str, np.ndarray], known: np.ndarray, across: bool) ->
     )
 
 
-def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 2500) -> Iterator[pa.RecordBatch]:
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = PART_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, which bounds what a worker holds at a time."""
     for batch in batches:
         for at in range(0, len(batch), rows):
