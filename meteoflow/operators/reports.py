@@ -84,8 +84,12 @@ def sort_latest_day_first(stats: DataFrame) -> DataFrame:
 
 
 def sort_latest_reading_first(readings: DataFrame) -> DataFrame:
-    """Readings by event time descending, null times last."""
-    return readings.orderBy(F.col("timestamp").desc_nulls_last())
+    """Readings by event time descending, null times last.
+
+    Equal times are ordered by arrival and position, which also lets the sort
+    spread many readings without time over several tasks.
+    """
+    return readings.orderBy(F.col("timestamp").desc_nulls_last(), F.col("ingested_at").desc(), "longitude", "latitude")
 
 
 def limit_rows(df: DataFrame, n: int = 20, order_by: str | None = "timestamp") -> DataFrame:

@@ -60,20 +60,37 @@ def exact_daily_median(readings: DataFrame) -> DataFrame:
     )
 
 
-def temperature_anomaly_flags(readings: DataFrame, k: float = 3.0) -> DataFrame:
+def temperature_anomaly_flags(
+    readings: DataFrame,
+    k: float = 3.0,
+    cut: Callable[[DataFrame], DataFrame] | None = None,
+    broadcast_groups: int = 100_000,
+    salts: int = 32,
+) -> DataFrame:
     """Readings more than ``k`` population standard deviations from their day-and-city mean.
 
-    Group statistics are one small row per (date, city); joining them back
-    is a broadcast when adaptive execution measures them small.
+    Group statistics are one small row per (date, city) and are computed and
+    counted first.  Up to ``broadcast_groups`` of them are broadcast, so
+    readings are not shuffled; beyond that, every group is joined in ``salts`` parts,
+    so a busy day and city is spread over several tasks.  ``cut`` keeps the
+    statistics between the count and the join (for example
+    ``DataFrame.checkpoint``).
     """
     valid = _valid_temperatures(readings).withColumn("date", timefn.event_date("timestamp"))
-    stats = valid.groupBy("date", "city").agg(
-        F.avg("temperature").alias("m"), F.stddev_pop("temperature").alias("s")
+    stats = (
+        valid.groupBy("date", "city")
+        .agg(F.avg("temperature").alias("m"), F.stddev_pop("temperature").alias("s"))
+        .where("s > 0")
     )
-    return (
-        valid.join(stats, ["date", "city"])
-        .where((F.col("s") > 0) & (F.abs(F.col("temperature") - F.col("m")) > k * F.col("s")))
-        .select(*READING_COLUMNS, ((F.col("temperature") - F.col("m")) / F.col("s")).alias("z"))
+    stats = cut(stats) if cut else stats
+    if stats.count() <= broadcast_groups:
+        joined = valid.join(F.broadcast(stats), ["date", "city"])
+    else:
+        parts = stats.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+        salted = valid.withColumn("salt", F.pmod(F.xxhash64(*READING_COLUMNS), F.lit(salts).cast("long")))
+        joined = salted.join(parts, ["date", "city", "salt"])
+    return joined.where(F.abs(F.col("temperature") - F.col("m")) > k * F.col("s")).select(
+        *READING_COLUMNS, ((F.col("temperature") - F.col("m")) / F.col("s")).alias("z")
     )
 
 

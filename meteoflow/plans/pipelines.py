@@ -34,7 +34,7 @@ def daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite the history as date-partitioned, larger files and read the result back."""
+    """Rewrite the history as one batch of larger files per day and read the result back."""
     target = work_dir(spark, "compacted-history")
     history.compact_history(spark, tables.reading_history(spark, tables_dir), target)
-    return history.read_compacted(spark, target)
+    return history.read_history(spark, target)

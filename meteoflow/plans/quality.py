@@ -5,18 +5,58 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteoflow.operators import quality, zones
-from meteoflow.sources import tables
+from meteoflow.operators.readings import decode_readings
+from meteoflow.session import work_dir
+from meteoflow.sources import history, tables
 
 # Reporting span of the recorded history, checked for daily coverage.
 SPAN_START = _dt.date(2025, 3, 1)
 SPAN_END = _dt.date(2025, 4, 30)
 
 
+QUARANTINE = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("batch", T.StringType()),
+    ]
+)
+
+
+def route_messages(records: DataFrame, quarantine: str, history_root: str, key: str) -> None:
+    """Write bad records to the ``quarantine`` table and good readings to the history.
+
+    A record can hold both: its complete readings continue to the history
+    although the record is also set aside.  Both writes belong to batch
+    ``key``, so a repeated call changes nothing.
+    """
+    (
+        quality.quarantine_bad_messages(records)
+        .withColumn("batch", F.lit(key))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(quarantine)
+    )
+    history.append_history(quality.complete_readings(decode_readings(records)), history_root, key)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The records set aside so far, one row per (record, reason)."""
+    return tables.read_parquet(spark, path, QUARANTINE, missing_ok=True).drop("batch")
+
+
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic records set aside, one row per (record, reason)."""
-    return quality.quarantine_bad_messages(tables.topic_records(spark, tables_dir))
+    """Routes the topic to a quarantine table and a history, and returns the quarantine table."""
+    root = work_dir(spark, "quarantine")
+    route_messages(tables.topic_records(spark, tables_dir), f"{root}/bad", f"{root}/history", "topic")
+    return read_quarantine(spark, f"{root}/bad")
 
 
 def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

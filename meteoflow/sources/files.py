@@ -22,6 +22,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of what the folder ``path`` holds; none if it is missing."""
+    fs, p = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, making the parent of ``target`` if needed."""
+    fs, src = _fs(spark, source)
+    _, dst = _fs(spark, target)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

@@ -10,6 +10,9 @@ nine declared reading columns.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +24,7 @@ from meteoflow.sources.tables import read_parquet
 
 DATE_PARTITION = "date"
 BATCH_PARTITION = "batch"
+VERSION = "version-"
 
 _STORED = T.StructType(
     schemas.READING.fields
@@ -38,11 +42,18 @@ def batch_key(stream_name: str, batch_id: int) -> str:
 
 
 def append_history(readings: DataFrame, root: str, key: str) -> None:
-    """Append readings to the history as batch ``key``; repeating the call changes nothing."""
+    """Append readings to the history as batch ``key``; repeating the call changes nothing.
+
+    Rows are gathered by day before the write, so a batch that spans many
+    days writes about one file per day.  Adaptive execution splits a heavy
+    day (or many rows without time) over several tasks.
+    """
     (
         readings.select(*schemas.READING_COLUMNS)
         .withColumn(DATE_PARTITION, timefn.event_date("timestamp"))
         .withColumn(BATCH_PARTITION, F.lit(key))
+        .hint("rebalance", F.col(DATE_PARTITION))
+        .sortWithinPartitions(DATE_PARTITION, BATCH_PARTITION, "timestamp")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE_PARTITION, BATCH_PARTITION)
@@ -80,31 +91,53 @@ def read_recent(spark: SparkSession, root: str, as_of, lookback) -> DataFrame:
     )
 
 
+def _compacted_key() -> str:
+    return f"compacted-{uuid.uuid4().hex[:12]}"
+
+
 def compact_history(spark: SparkSession, readings: DataFrame, target: str) -> str:
-    """Rewrite readings into ``target`` as fewer, larger files partitioned by UTC event date.
+    """Write readings to ``target`` as a history of one batch with few, large files per day.
 
-    Rows are range-partitioned by (date, timestamp): a heavy day is split
-    over several tasks and each task writes few files.  Files go to a hidden
-    staging folder first and are published as ``target`` only when the
-    write has finished, so readers never see a half-written history.
+    Files go to a hidden staging folder first and are published as
+    ``target`` only when the write has finished, so readers never see a
+    half-written history.  Later batches can be appended to it.  To compact a
+    history that is in use, call ``compact_days``.
     """
     staged = files.staging_path(target)
-    dated = readings.select(*schemas.READING_COLUMNS).withColumn(DATE_PARTITION, timefn.event_date("timestamp"))
-    (
-        dated.repartitionByRange(DATE_PARTITION, "timestamp")
-        .sortWithinPartitions(DATE_PARTITION, "timestamp")
-        .write.mode("errorifexists")
-        .partitionBy(DATE_PARTITION)
-        .parquet(staged)
-    )
+    append_history(readings, staged, _compacted_key())
     files.publish(spark, staged, target)
     return target
 
 
-def read_compacted(spark: SparkSession, root: str) -> DataFrame:
-    """A compacted history (date-partitioned), nine columns."""
-    stored = T.StructType(schemas.READING.fields + [T.StructField(DATE_PARTITION, T.DateType())])
-    return read_parquet(spark, root, stored).select(*schemas.READING_COLUMNS)
+def compact_days(spark: SparkSession, root: str, before: dt.date | None = None) -> str | None:
+    """Merge the batches of each day of a history into one batch, in place.
+
+    Takes the days earlier than ``before``, or all days and the rows without
+    time when None.  Choose days whose batches are all committed, since a
+    batch retried after its compaction would add its rows again.  Batches
+    that arrive meanwhile stay as they are.  The merged batches are moved to a
+    hidden sibling folder, whose path is returned (None: nothing to merge).
+    A query that starts while folders are being moved can miss rows of these days.
+    """
+    root = root.rstrip("/")
+    days = [d for d in files.children(spark, root) if d.startswith(f"{DATE_PARTITION}=")]
+    if before is not None:
+        days = [d for d in days if d < f"{DATE_PARTITION}={before.isoformat()}"]
+    batches = {d: [b for b in files.children(spark, f"{root}/{d}") if b.startswith(f"{BATCH_PARTITION}=")] for d in days}
+    batches = {d: names for d, names in batches.items() if len(names) > 1}
+    if not batches:
+        return None
+    paths = [f"{root}/{d}/{b}" for d, names in batches.items() for b in names]
+    key, staged, retired = _compacted_key(), files.staging_path(root), files.staging_path(root)
+    append_history(spark.read.schema(_STORED).option("basePath", root).parquet(*paths), staged, key)
+    for day, names in batches.items():
+        for name in names:
+            files.move(spark, f"{root}/{day}/{name}", f"{retired}/{day}/{name}")
+        merged = f"{day}/{BATCH_PARTITION}={key}"
+        if files.exists(spark, f"{staged}/{merged}"):
+            files.move(spark, f"{staged}/{merged}", f"{root}/{merged}")
+    files.remove_own(spark, staged)
+    return retired
 
 
 def overwrite_snapshot(stats: DataFrame, path: str) -> None:
@@ -112,18 +145,27 @@ def overwrite_snapshot(stats: DataFrame, path: str) -> None:
     stats.select(*schemas.DAILY_STATS_COLUMNS).write.mode("overwrite").parquet(path)
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return sorted(n for n in files.children(spark, path) if n.startswith(VERSION))
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The daily snapshot with its declared schema."""
-    return read_parquet(spark, path, schemas.DAILY_STATS)
+    """The daily snapshot with its declared schema: its latest version, if it has versions."""
+    versions = _versions(spark, path)
+    return read_parquet(spark, f"{path}/{versions[-1]}" if versions else path, schemas.DAILY_STATS)
 
 
-def replace_snapshot_atomically(spark: SparkSession, stats: DataFrame, path: str) -> str | None:
-    """Write ``stats`` completely, then swap it in for the snapshot at ``path``.
+def replace_snapshot_atomically(spark: SparkSession, stats: DataFrame, path: str) -> str:
+    """Publish ``stats`` as the next version of the snapshot at ``path`` and return its folder.
 
-    ``stats`` may read from ``path`` itself (an incremental merge): it is
-    fully written to a staging folder before the old snapshot is moved
-    aside.  Returns the path of the retired snapshot.
+    The version is written completely under a hidden name; one rename then
+    makes it the latest.  ``read_snapshot`` gives the old or the new rows at any moment, and
+    ``stats`` may itself read the snapshot (an incremental merge).  Earlier
+    versions stay for the queries that are reading them.
     """
-    staged = files.staging_path(path)
-    stats.select(*schemas.DAILY_STATS_COLUMNS).write.mode("errorifexists").parquet(staged)
-    return files.publish(spark, staged, path)
+    versions = _versions(spark, path)
+    number = int(versions[-1].split("-")[1]) + 1 if versions else 0
+    name = f"{VERSION}{number:012d}-{uuid.uuid4().hex[:12]}"
+    stats.select(*schemas.DAILY_STATS_COLUMNS).write.mode("errorifexists").parquet(f"{path}/.{name}")
+    files.move(spark, f"{path}/.{name}", f"{path}/{name}")
+    return f"{path}/{name}"

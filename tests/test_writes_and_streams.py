@@ -10,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import bruteforce
 from meteoflow import schemas
 from meteoflow.operators import readings as readings_ops
 from meteoflow.operators import rollup, serving
+from meteoflow.plans import quality as quality_jobs
 from meteoflow.plans import serving as serving_jobs
 from meteoflow.session import work_dir
-from meteoflow.sources import history, sqltable, tables, topic
+from meteoflow.sources import files, history, sqltable, tables, topic
 from meteoflow.sources.catalog import CatalogTable
 from meteoflow.sources.sqltable import JdbcTable, SqlTarget
 from meteoflow.streaming import ingest, windows
@@ -52,9 +54,53 @@ def test_compaction_keeps_the_multiset(spark, odd):
     src = tables.reading_history(spark, odd)
     target = work_dir(spark, "test-compact")
     history.compact_history(spark, src, target)
-    assert bag(history.read_compacted(spark, target).collect()) == bag(src.collect())
+    assert bag(history.read_history(spark, target).collect()) == bag(src.collect())
     history.compact_history(spark, src, target)  # a rerun publishes a new copy; the old one is set aside
-    assert bag(history.read_compacted(spark, target).collect()) == bag(src.collect())
+    assert bag(history.read_history(spark, target).collect()) == bag(src.collect())
+
+
+def test_a_history_lives_on_after_compaction(spark, odd):
+    root, rows = work_dir(spark, "test-compact-days"), tables.reading_history(spark, odd)
+    bound = dt.date(2025, 4, 1)
+    for key in ("a", "b"):
+        history.append_history(rows, root, key)
+    assert history.compact_days(spark, root, before=bound)
+    history.append_history(rows, root, "c")
+    assert bag(history.read_history(spark, root).collect()) == bag([*rows.collect()] * 3)
+    history.compact_days(spark, root)
+    assert bag(history.read_history(spark, root).collect()) == bag([*rows.collect()] * 3)
+    days = files.children(spark, root)
+    assert all(len(files.children(spark, f"{root}/{d}")) == 1 for d in days if d.startswith("date="))
+    assert history.compact_days(spark, root) is None
+
+
+def test_an_append_writes_one_file_per_small_day(spark, sf0001):
+    root = work_dir(spark, "test-files")
+    history.append_history(tables.reading_history(spark, sf0001).repartition(8), root, "a")
+    stored = spark.read.parquet(root).select("date", F.input_file_name().alias("file")).distinct()
+    assert stored.count() == stored.select("date").distinct().count()
+
+
+def test_bad_messages_and_good_readings_part_ways(spark, sf001):
+    # Made-up record: its first element is complete, its second has no time.
+    mixed = b'{"coord": [1.0, 2.0], "list": [{"dt": 1740000000, "main": {"temp": 5.0}}, {"main": {"temp": 6.0}}]}'
+    now = dt.datetime(2025, 4, 1)
+    extra = spark.createDataFrame([(None, mixed, "t", 99, 0, now, 0)], schemas.TOPIC_RECORD)
+    records = tables.topic_records(spark, sf001).unionByName(extra)
+    root = work_dir(spark, "test-route")
+    for _ in range(2):  # a repeated batch changes nothing
+        quality_jobs.route_messages(records, f"{root}/bad", f"{root}/good", "b0")
+    source = [(r.partition, r.offset, r.value) for r in records.collect()]
+    bad = quality_jobs.read_quarantine(spark, f"{root}/bad").select("partition", "offset", "reason").collect()
+    assert bag(bad) == bag([(p, o, reason) for p, o, value in source for reason in bruteforce.reasons(value)])
+    want = [
+        r[4:] for r in bruteforce.flat_rows(source)
+        if r[4] is not None and r[5] is not None and bruteforce.epoch_ok(r[3]) and any(v is not None for v in r[6:])
+    ]
+    measures = ["longitude", "latitude", "temperature", "feels_like", "humidity", "pressure"]
+    good = history.read_history(spark, f"{root}/good")
+    assert bag(good.select(*measures).collect()) == bag(want)
+    assert good.where("longitude = 1.0 AND latitude = 2.0 AND temperature = 5.0").count() == 1
 
 
 def test_snapshot_overwrite_and_atomic_replace(spark, sf001):
@@ -66,8 +112,11 @@ def test_snapshot_overwrite_and_atomic_replace(spark, sf001):
     assert bag(history.read_snapshot(spark, path).collect()) == bag(snap.collect())
     merged = rollup.merge_touched_days(history.read_snapshot(spark, path), tables.reading_history(spark, sf001),
                                        dt.datetime(2025, 4, 20, tzinfo=dt.timezone.utc))
-    history.replace_snapshot_atomically(spark, merged, path)
-    assert history.read_snapshot(spark, path).count() > 0
+    before, want = history.read_snapshot(spark, path), bag(merged.collect())
+    for _ in range(2):
+        history.replace_snapshot_atomically(spark, merged, path)
+        assert bag(history.read_snapshot(spark, path).collect()) == want
+    assert bag(before.collect()) == bag(snap.collect())  # a reader that began earlier keeps the old rows
 
 
 def test_incremental_rollup_equals_full_rollup_on_touched_keys(spark, sf001):
