@@ -6,6 +6,8 @@ and joined to the message that first said it. The quotes then go, and the messag
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,16 +47,19 @@ def reply_order(messages: DataFrame) -> DataFrame:
     said = lines.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("source"))
     quoted = lines.where("level = 1").distinct()
     links = quoted.join(said, ["conv_id", "hash"]).where("source < turn").groupBy("conv_id", "turn").agg(F.max("source").alias("reply_to"))
-    # Every link points back. Each round doubles the steps taken, until all reach the start of their thread.
+    # Every link points back. Each round doubles the steps taken; messages that reach the start of their thread leave the loop.
     links = links.checkpoint()
-    paths = links.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"))
+    open_paths, ended = links.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")), []
     while True:
-        ahead = paths.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"), F.col("depth").alias("more"))
-        joined = paths.join(ahead, ["conv_id", "thread"], "left")
+        known = reduce(lambda x, y: x.unionByName(y), ended, open_paths)
+        ahead = known.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"), F.col("depth").alias("more"))
+        joined = open_paths.join(ahead, ["conv_id", "thread"], "left")
         paths = joined.select("conv_id", "turn", F.coalesce("next", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")).checkpoint()
-        if paths.where("moved").isEmpty():
+        ended.append(paths.where("not moved").drop("moved"))
+        open_paths = paths.where("moved").drop("moved")
+        if open_paths.isEmpty():
             break
-    found = links.join(paths.drop("moved"), ["conv_id", "turn"])
+    found = links.join(reduce(lambda x, y: x.unionByName(y), ended), ["conv_id", "turn"])
     own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["content"]), "\n")
     nested = F.array_max(F.transform("lines", lambda x: x["level"]))
     return rows.join(found, ["conv_id", "turn"], "left").select(
