@@ -39,7 +39,7 @@ def sigma_clipped_daily_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def temperature_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings more than three standard deviations from their day-and-city mean."""
-    return stats.temperature_anomaly_flags(tables.reading_history(spark, tables_dir), cut=DataFrame.checkpoint)
+    return stats.temperature_anomaly_flags(tables.reading_history(spark, tables_dir), cut=lambda df: df.checkpoint())
 
 
 def station_outage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
