@@ -31,6 +31,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NEAR = re.compile(r"[0-9@](?:[^0-9@]{0,12}[0-9@])*")
+_SPACE = re.compile(r"\s")
+#: The two sides of an address in any script, the first one read backwards.
+_LOCAL, _HOST = re.compile(r"[\w.%+-]*"), re.compile(r"[\w.-]*")
 _LOCAL_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 
@@ -66,8 +69,22 @@ def by_rule(text: str) -> list[tuple[int, int, int]]:
 
 
 def stretches(text: str) -> list[tuple[int, int]]:
-    """The surroundings of digits and at-signs."""
-    return [(max(0, m.start() - MARGIN), min(len(text), m.end() + MARGIN)) for m in _NEAR.finditer(text)]
+    """The surroundings of digits and at-signs: everything up to the next white space, and a margin."""
+    words: list[list[int]] = []
+    done = 0
+    for m in _NEAR.finditer(text):
+        if m.end() <= done:
+            continue
+        before = text[done : m.start()]
+        start = m.start() - (len(before.rsplit(None, 1)[-1]) if before and not before[-1].isspace() else 0)
+        space = _SPACE.search(text, m.end())
+        end = space.start() if space else len(text)
+        if words and start <= done:
+            words[-1][1] = end
+        else:
+            words.append([start, end])
+        done = end
+    return [(max(0, a - MARGIN), min(len(text), b + MARGIN)) for a, b in words]
 
 
 def _window(codes: np.ndarray, start: int, fill: int = 0) -> np.ndarray:
@@ -78,6 +95,9 @@ def _window(codes: np.ndarray, start: int, fill: int = 0) -> np.ndarray:
 def respelled(kind: int, span: str) -> list[str]:
     """Other usual spellings of a labelled span, so that the tagger learns more than the rules know."""
     digits = re.sub("[^0-9]", "", span)
+    if kind == 0:
+        at = span.index("@")
+        return [f"{span[: at + 2]}ü{span[at + 2 :]}"]
     if kind == 3 and len(digits) >= 10:
         area, middle, end = digits[-10:-7], digits[-7:-4], digits[-4:]
         return [f"({area}) {middle}-{end}", f"{area}-{middle}-{end}", f"{area}.{middle}.{end}"]
@@ -149,18 +169,23 @@ def _plausible(kind: int, span: str) -> bool:
 
 
 def learned(text: str, areas: list[tuple[int, int]], tags: list[np.ndarray], known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """The tagger's spans that no rule has found, without white space and signs at their ends."""
+    """The tagger's spans that no rule has found, without white space and signs at their ends. Addresses are taken whole."""
     found = []
     for (lo, _), own in zip(areas, tags, strict=True):
         edges = [0, *(np.flatnonzero(np.diff(own)) + 1).tolist(), len(own)]
         for a, b in zip(edges, edges[1:], strict=False):
             if a < b and own[a]:
+                kind = int(own[a]) - 1
+                at = text.find("@", lo + a, lo + b) if kind == 0 else -1
+                if at >= 0:
+                    a = at - _LOCAL.match(text[max(lo, at - 80) : at][::-1]).end() - lo
+                    b = _HOST.match(text, at + 1).end() - lo
                 span = text[lo + a : lo + b]
                 start = lo + a + len(span) - len(span.lstrip(" .,-:;|\"'\n"))
                 end = lo + a + len(span.rstrip(" .,-:;|\"'\n("))
                 inside = re.search(r"\w", text[start - 1 : start] + text[end : end + 1])
-                if start < end and not inside and _plausible(own[a] - 1, text[start:end]) and not any(s < end and start < e for s, _, e in [*known, *found[-1:]]):
-                    found.append((start, int(own[a]) - 1, end))
+                if start < end and not inside and _plausible(kind, text[start:end]) and not any(s < end and start < e for s, _, e in [*known, *found[-1:]]):
+                    found.append((start, kind, end))
     return found
 
 
