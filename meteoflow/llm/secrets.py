@@ -21,6 +21,9 @@ HEX = r"[0-9a-f]{32,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Candidates that are no secrets: plain words, numbers, compound words and paths, UUIDs, and documentation samples.
 ALLOWED = r"^([A-Za-z]+|[0-9_=+/-]+|[A-Za-z]{1,15}([_/+=-]+[A-Za-z]{0,15})*|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*(?i:example|sample|placeholder|xxxx|0000).*)$"
+#: Words of paths and names that mark a sample where they are part of a string, but say nothing about a key next to them.
+SAMPLE_WORDS = ("examples", "example", "samples", "sample", "placeholders", "placeholder")
+PART = r"[A-Za-z0-9+]{20,}"
 WINDOW = 20
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
 #: Bits per character from which a window counts as random, by character class.
@@ -86,23 +89,48 @@ def window_entropy(text: Column, width: int = WINDOW) -> Column:
     return F.get(F.transform(F.array(symbols), over), F.lit(0))
 
 
+def _moved(spans: Column, by: Column) -> Column:
+    return F.transform(spans, lambda s: F.struct((s["start"] + by).alias("start"), s["kind"].alias("kind"), (s["end"] + by).alias("end"), s["text"].alias("text")))
+
+
+def _remainders(candidate: Column, known: Column) -> Column:
+    """What is left of a candidate without known spans and sample words; what is still on the allow-list is split at its separators."""
+
+    def blank(text: Column, span: Column) -> Column:
+        start, end = F.greatest(span["start"] - candidate["start"], F.lit(0)), F.least(span["end"], candidate["end"]) - candidate["start"]
+        return F.concat(F.substring(text, F.lit(1), start), F.repeat(F.lit(" "), end - start), F.substring(text, end + 1, F.length(text)))
+
+    left = F.aggregate(known, candidate["text"], blank)
+    for word in SAMPLE_WORDS:
+        left = F.regexp_replace(left, f"(?i)(?<![a-z0-9]){word}(?![a-z0-9])", " " * len(word))
+    # The sign that joined a key to what is gone belongs to neither.
+    left = F.regexp_replace(F.regexp_replace(left, r"(?<=\x20)[/=_+-]", " "), r"[/_+-](?=\x20)", " ")
+    pieces = F.flatten(F.transform(F.array(left), lambda t: matches(t, CANDIDATE, 3)))
+    parts = F.flatten(F.transform(pieces, lambda p: F.when(p["text"].rlike(ALLOWED), _moved(matches(p["text"], PART, 3), p["start"])).otherwise(F.array(p))))
+    return _moved(parts, candidate["start"])
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Finds secrets in every whole text.
 
     Returns one row per input row: doc_id and spans, an array of (start, kind, end, text) ordered by start and
     then kind (an index into KINDS). Kinds: assign (a value of eight or more characters given to a name such
     as password or token; text is the value), access (access key ids), hex (32 and more hexadecimal digits)
-    and entropy (other random-looking strings outside the first three, unless on the allow-list). Positions
-    count code points, ends are exclusive. Null and empty texts have no spans. Other columns are left out.
+    and entropy (other random-looking strings outside the first three, unless on the allow-list). A known
+    secret or a sample word in a longer string does not hide the rest of it. Positions count code points, ends are exclusive. Null and empty texts have no spans. Other columns are left out.
     """
     text = F.col("text")
     docs = docs.select(F.col("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     assign = F.filter(matches(text, ASSIGN, 0, group=2), lambda s: F.length(s["text"]) >= 8)
     found = docs.select("doc_id", F.concat(assign, matches(text, ACCESS, 1), matches(text, HEX, 2)).alias("base"), matches(text, CANDIDATE, 3).alias("candidates"))
+
+    def pieces(c: Column) -> Column:
+        known = F.filter("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
+        return F.when((F.size(known) > 0) | c["text"].rlike(ALLOWED), _remainders(c, known)).otherwise(F.array(c))
+
     unknown = F.filter(
-        "candidates",
+        F.flatten(F.transform("candidates", pieces)),
         lambda c: ~c["text"].rlike(ALLOWED)
-        & ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
         & (window_entropy(c["text"]) >= F.when(c["text"].rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(MIXED_BITS)),
     )
     spans = F.when(F.size("candidates") > 0, F.concat("base", unknown)).otherwise(F.col("base"))
