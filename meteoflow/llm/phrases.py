@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ SEGMENT_BYTES = 1 << 20
 #: Bytes of benchmark text that are looked up at a time, and so sent to every task. Larger benchmarks take more turns.
 BLOCK_BYTES = 4 << 20
 
-SEGMENTS = "doc_ids array<long>, doc_starts array<int>, terms array<long>, ends array<int>, places binary"
-MATCHES = "doc_id long, n_words long, matches array<struct<first:int, length:int, item:string, shift:int>>"
+SEGMENTS = "segment long, doc_ids array<long>, doc_starts array<int>, terms array<long>, ends array<int>, places binary"
+MATCHES = "segment long, position int, doc_id long, n_words long, matches array<struct<first:int, length:int, item:string, shift:int>>"
 
 
 def _terms(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +41,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     """Index segments of the documents (doc_id, text); texts stay whole within a segment."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segment = TaskContext.get().partitionId() << 32
         for batch in batches:
             ids = batch.column("doc_id")
             data, bounds = buffers.text_buffer(batch.column("text"))
@@ -49,14 +51,16 @@ def build_index(docs: DataFrame) -> DataFrame:
                 ends = np.flatnonzero(np.diff(codes[order], append=~codes[order][-1:])) + 1 if len(codes) else np.zeros(0, np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
+                        pa.array([segment], pa.int64()),
                         pa.array([ids.slice(lo, hi - lo)], pa.list_(pa.int64())),
                         pa.array([words.astype(np.int32)], pa.list_(pa.int32())),
                         pa.array([codes[order][ends - 1].view(np.int64)], pa.list_(pa.int64())),
                         pa.array([ends.astype(np.int32)], pa.list_(pa.int32())),
                         pa.array([order.astype(np.int32).tobytes()], pa.binary()),
                     ],
-                    names=["doc_ids", "doc_starts", "terms", "ends", "places"],
+                    names=["segment", "doc_ids", "doc_starts", "terms", "ends", "places"],
                 )
+                segment += 1
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(scan, SEGMENTS)
 
@@ -108,7 +112,8 @@ def _look_up(wanted: dict[int, tuple[np.ndarray, list[str]]], slack: int):
                                 found[d].append((s - int(words[d]), size, names[i], far))
                 matches = [[dict(zip(("first", "length", "item", "shift"), m, strict=True)) for m in own] for own in found]
                 kind = pa.list_(pa.struct([("first", pa.int32()), ("length", pa.int32()), ("item", pa.string()), ("shift", pa.int32())]))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(words).astype(np.int64)), pa.array(matches, kind)], names=["doc_id", "n_words", "matches"])
+                segment, position = pa.repeat(batch.column("segment")[k], len(ids)), pa.array(np.arange(len(ids), dtype=np.int32))
+                yield pa.RecordBatch.from_arrays([segment, position, ids, pa.array(np.diff(words).astype(np.int64)), pa.array(matches, kind)], names=["segment", "position", "doc_id", "n_words", "matches"])
 
     return scan
 
@@ -130,8 +135,10 @@ def find(index: DataFrame, items: DataFrame, window: int = 13, slack: int = 0) -
         part = index.mapInArrow(_look_up(phrases([(r.item, r.text) for r in own], window), slack), MATCHES)
         out = part if out is None else out.unionByName(part)
     if blocks == 1:
-        return out
-    return out.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+        return out.drop("segment", "position")
+    # Documents are told apart by their place in the index, since ids can be null or repeated.
+    whole = out.groupBy("segment", "position").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+    return whole.drop("segment", "position")
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
