@@ -29,7 +29,7 @@ TRIE_PHRASES = 1_000_000
 FILTER_BITS = 1 << 25
 #: Bytes of text that a task counts at a time.
 SLICE_BYTES = 1 << 21
-#: Parts of a language's phrases that are ranked apart before the final ranking.
+#: Parts of a language's phrases, which are ranked apart before the final ranking.
 RANKING_PARTS = 32
 UNKNOWN = "und"
 
@@ -206,7 +206,7 @@ def _whole(column: str) -> Column:
 
 
 def scored(phrases: DataFrame, words: DataFrame, totals: DataFrame) -> DataFrame:
-    """Phrases of two and more words with their weakest cut: lang, phrase, codes, a, l, r, n and score."""
+    """Phrases of two and more words with their weakest cut: codes, lang, part (of the language), phrase, a, l, r, n and score."""
     size = F.size("codes")
     longer = phrases.where(size > 1)
     cuts = longer.withColumn("k", F.explode(F.sequence(F.lit(1), size - 1)))
@@ -220,10 +220,12 @@ def scored(phrases: DataFrame, words: DataFrame, totals: DataFrame) -> DataFrame
         .agg(F.min("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("place", "word"))).alias("spelled"))
         .select("codes", "lang", F.array_join("spelled.word", " ").alias("phrase"))
     )
-    cuts = cuts.join(spelled, "codes").join(totals, "lang")
+    # A language may hold most phrases, so its total is copied to each of its parts.
+    shared = totals.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(RANKING_PARTS - 1))))
+    cuts = cuts.join(spelled, "codes").withColumn("part", F.pmod(F.xxhash64("codes"), F.lit(RANKING_PARTS)).cast("int")).join(shared, ["lang", "part"])
     products = cuts.withColumn("above", _whole("a") * _whole("n") * F.lit(1000).cast("decimal(4,0)")).withColumn("below", _whole("l") * _whole("r"))
     weakest = F.min(F.struct(F.expr("above div below").alias("score"), "k", "l", "r")).alias("cut")
-    return products.groupBy("codes", "lang", "phrase", "a", "n").agg(weakest).select("codes", "lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return products.groupBy("codes", "lang", "part", "phrase", "a", "n").agg(weakest).select("codes", "lang", "part", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000) -> DataFrame:
@@ -249,8 +251,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     inner = inner.groupBy("codes").agg(F.max("a").alias("inside"))
     alone = scored(phrases, words, totals).join(inner, "codes", "left").where("inside is null or inside < a")
     order = [F.desc("score"), F.desc("a"), "phrase"]
-    part = F.pmod(F.xxhash64("codes"), F.lit(RANKING_PARTS))
-    first = alone.withColumn("part", part).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).where(F.col("rank") <= top)
+    first = alone.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).where(F.col("rank") <= top)
     ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= top)
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
