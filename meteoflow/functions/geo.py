@@ -34,6 +34,8 @@ CITY_BOXES = (
     Box("DaNang", 15.9, 16.2, 108.0, 108.4),
 )
 DEFAULT_LABEL = "Unknown"
+# Radius of the sphere on which distances are measured.
+EARTH_KM = 6371.0
 
 
 def label_city(
@@ -54,3 +56,10 @@ def label_city(
         cond = box.contains(lat, lon)
         expr = F.when(cond, F.lit(box.label)) if expr is None else expr.when(cond, F.lit(box.label))
     return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
+
+
+def great_circle_km(latitude: Column, longitude: Column, other_latitude: Column, other_longitude: Column) -> Column:
+    """Distance of two positions along the sphere, precise for near ones too (haversine formula)."""
+    lat, other = F.radians(latitude), F.radians(other_latitude)
+    across = F.sin((other - lat) / 2) ** 2 + F.cos(lat) * F.cos(other) * F.sin(F.radians(other_longitude - longitude) / 2) ** 2
+    return 2 * EARTH_KM * F.asin(F.least(F.lit(1.0), F.sqrt(across)))

@@ -84,6 +84,25 @@ def assign_geofence_zones(readings: DataFrame, boxes: DataFrame) -> DataFrame:
     )
 
 
+def relabel(readings: DataFrame, zones: DataFrame) -> DataFrame:
+    """Readings with the label of their position's zone as ``city``; other columns stay.
+
+    ``zones`` is what ``assign_geofence_zones`` returns.  Positions missing
+    there, such as those with a null coordinate, become ``Unknown``.  The
+    old label is ignored.
+    """
+    z = zones.select(F.col("longitude").alias("zone_lon"), F.col("latitude").alias("zone_lat"), F.col("label").alias("new_city"))
+    here = (F.col("longitude") == F.col("zone_lon")) & (F.col("latitude") == F.col("zone_lat"))
+    joined = readings.join(z, here, "left")
+    return joined.select(*[F.coalesce("new_city", F.lit(DEFAULT_LABEL)).alias("city") if c == "city" else F.col(c) for c in readings.columns])
+
+
+def label_changes(readings: DataFrame, zones: DataFrame) -> DataFrame:
+    """Readings per old and new label: ``old_city``, ``city``, ``readings``."""
+    places = readings.groupBy("longitude", "latitude", "city").agg(F.count(F.lit(1)).alias("readings")).withColumn("old_city", F.col("city"))
+    return relabel(places, zones).groupBy("old_city", "city").agg(F.sum("readings").alias("readings"))
+
+
 GEOFENCE_PROBLEMS = ("inverted", "untrimmed", "long_label", "shared_priority", "shadowed")
 
 

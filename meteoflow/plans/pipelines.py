@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow.operators import readings as readings_ops
-from meteoflow.operators import rollup
+from meteoflow.operators import rollup, zones
 from meteoflow.plans.decoding import INGEST_CLOCK
 from meteoflow.sources import history, tables
 from meteoflow.session import work_dir
@@ -38,3 +38,23 @@ def compact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = work_dir(spark, "compacted-history")
     history.compact_history(spark, tables.reading_history(spark, tables_dir), target)
     return history.read_history(spark, target)
+
+
+def relabel_history(spark: SparkSession, root: str, boxes: DataFrame, snapshot: str) -> DataFrame:
+    """Give a stored history the labels of a changed geofence table, then publish new daily statistics from it.
+
+    Zones are looked up once per position.  Returns the number of readings
+    per old and new label.  Running it again changes nothing.
+    """
+    stored = history.read_history(spark, root)
+    by_position = zones.assign_geofence_zones(stored, boxes).checkpoint()
+    report = zones.label_changes(stored, by_position).checkpoint()
+
+    def change(rows: DataFrame) -> DataFrame:
+        # Batches that arrived after the look-up can bring new positions.
+        missing = rows.select("longitude", "latitude").distinct().join(by_position, ["longitude", "latitude"], "left_anti")
+        return zones.relabel(rows, by_position.unionByName(zones.assign_geofence_zones(missing, boxes)))
+
+    history.rewrite_history(spark, root, change)
+    history.replace_snapshot_atomically(spark, rollup.daily_stats(history.read_history(spark, root)), snapshot)
+    return report

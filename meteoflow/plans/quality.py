@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteoflow.operators import quality, zones
+from meteoflow.functions import geo, timefn
+from meteoflow.operators import quality, recovery, zones
 from meteoflow.operators.readings import decode_readings
 from meteoflow.session import work_dir
 from meteoflow.sources import history, tables
@@ -59,6 +60,27 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_quarantine(spark, f"{root}/bad")
 
 
+def recover_rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes the topic, then recovers what it can from the messages set aside and adds it to the history.
+
+    Returns the recovered readings with their place in the topic and the
+    names of their faults.  The history takes them as a batch of its own, so
+    a repeated recovery adds nothing.
+    """
+    root = work_dir(spark, "recovery")
+    route_messages(tables.topic_records(spark, tables_dir), f"{root}/bad", f"{root}/history", "topic")
+    return recover_quarantined(spark, f"{root}/bad", f"{root}/history", "recovered")
+
+
+def recover_quarantined(spark: SparkSession, quarantine: str, history_root: str, key: str) -> DataFrame:
+    """Append the readings recoverable from the ``quarantine`` table to the history as batch ``key``, and return them."""
+    set_aside = read_quarantine(spark, quarantine).groupBy("partition", "offset").agg(F.first("value").alias("value"))
+    recovered = recovery.recover_readings(set_aside).checkpoint()
+    labelled = recovered.withColumn("city", geo.label_city()).withColumn("ingested_at", timefn.clock(None))
+    history.append_history(labelled, history_root, key)
+    return recovered
+
+
 def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per quarantine reason, and clean records."""
     return quality.message_quality_report(tables.topic_records(spark, tables_dir))

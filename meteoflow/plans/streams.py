@@ -122,6 +122,25 @@ def stream_daily_stats_watermark(spark: SparkSession, tables_dir: str) -> DataFr
     return windows.read_closed_days(spark, root)
 
 
+_ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("alert_start", T.TimestampType()),
+        T.StructField("alert_end", T.TimestampType()),
+        T.StructField("readings", T.LongType()),
+        T.StructField("max_temperature", T.DoubleType()),
+    ]
+)
+
+
+def stream_heat_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heat alerts per city over the history as a stream; hot readings less than an hour apart share an alert."""
+    root = work_dir(spark, "heat-alerts")
+    query = windows.start_versions(windows.heat_alerts(_history_stream(spark, tables_dir)), f"{root}/alerts", f"{root}/checkpoint", BOUNDED)
+    ingest.run_to_end(query)
+    return windows.read_latest_version(spark, f"{root}/alerts", _ALERT_SCHEMA)
+
+
 def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings published as envelope messages to a message folder, read back."""
     from meteoflow.functions.encode import encode_envelope
@@ -130,3 +149,16 @@ def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = tables.reading_history(spark, tables_dir).select(encode_envelope().alias("value"))
     topic.publish_to_folder(messages, folder)
     return topic.read_message_folder(spark, folder)
+
+
+# DuckDB SQL stating what each job computes, over tables registered under their names; tests
+# compare each job with it.
+STREAM_HEAT_ALERTS_SQL = """
+WITH hot AS (SELECT city, "timestamp" AS ts, temperature FROM reading_history
+             WHERE "timestamp" IS NOT NULL AND NOT isnan(temperature)
+               AND temperature >= CASE city WHEN 'Hanoi' THEN 35 WHEN 'DaNang' THEN 36 WHEN 'HCM' THEN 38 END),
+marked AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY city ORDER BY ts) < INTERVAL 1 HOUR, false) AS same FROM hot),
+numbered AS (SELECT *, count(*) FILTER (NOT same) OVER (PARTITION BY city ORDER BY ts ROWS UNBOUNDED PRECEDING) AS alert FROM marked)
+SELECT city, min(ts) AS alert_start, max(ts) AS alert_end, count(*) AS readings, max(temperature) AS max_temperature
+FROM numbered GROUP BY city, alert
+"""

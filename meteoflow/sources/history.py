@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,6 +141,43 @@ def compact_days(spark: SparkSession, root: str, before: dt.date | None = None)
     return retired
 
 
+def _batches(spark: SparkSession, root: str) -> set[str]:
+    days = [d for d in files.children(spark, root) if d.startswith(f"{DATE_PARTITION}=")]
+    return {f"{d}/{b}" for d in days for b in files.children(spark, f"{root}/{d}") if b.startswith(f"{BATCH_PARTITION}=")}
+
+
+def rewrite_history(spark: SparkSession, root: str, change: Callable[[DataFrame], DataFrame]) -> str | None:
+    """Pass every reading of a history through ``change`` and switch to the result once it is complete.
+
+    ``change`` gets and returns rows with the reading columns and the two
+    partition columns, and leaves the event time as it is.  Batches keep
+    their keys, so a batch retried later still replaces its own rows.
+    Batches that arrive during the rewrite are taken up before the switch.
+    Until then readers see the old history, and a failure leaves it
+    untouched.  Returns the hidden folder of the old history (None: no rows).
+    """
+    root = root.rstrip("/")
+    staged, done = files.staging_path(root), set()
+    try:
+        while waiting := _batches(spark, root) - done:
+            rows = spark.read.schema(_STORED).option("basePath", root).parquet(*[f"{root}/{b}" for b in sorted(waiting)])
+            (
+                change(rows)
+                .select(*_STORED.fieldNames())
+                .hint("rebalance", F.col(DATE_PARTITION))
+                .sortWithinPartitions(DATE_PARTITION, BATCH_PARTITION, "timestamp")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(DATE_PARTITION, BATCH_PARTITION)
+                .parquet(staged)
+            )
+            done |= waiting
+    except Exception:
+        files.remove_own(spark, staged)
+        raise
+    return files.publish(spark, staged, root) if done else None
+
+
 def overwrite_snapshot(stats: DataFrame, path: str) -> None:
     """Replace the whole daily snapshot at ``path``; reruns are idempotent."""
     stats.select(*schemas.DAILY_STATS_COLUMNS).write.mode("overwrite").parquet(path)

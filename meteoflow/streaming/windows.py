@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meteoflow.functions import decode, timefn
 from meteoflow.operators.readings import decode_readings
 from meteoflow.schemas import DAILY_STATS, DAILY_STATS_COLUMNS
+from meteoflow.sources import files
 from meteoflow.sources.tables import read_parquet
 
 BATCH_COLUMN = "batch_id"
@@ -142,6 +143,60 @@ def late_reading_alerts(records: DataFrame, threshold_seconds: int = 24 * 3600)
     )
 
 
+# Temperature in degrees Celsius from which a reading is hot, by city.
+HEAT_LIMITS = {"Hanoi": 35.0, "DaNang": 36.0, "HCM": 38.0}
+
+
+def heat_alerts(readings: DataFrame, limits: dict[str, float] = HEAT_LIMITS, apart_seconds: int = 3600) -> DataFrame:
+    """Hot readings of a city, joined into one alert while each follows the last by less than ``apart_seconds``.
+
+    A reading is hot from its city's limit on; cities without a limit, null
+    times and null or NaN temperatures raise no alert.  On a stream the state
+    holds alerts, not readings, and without a watermark none of it expires:
+    a late reading can still lengthen an alert or join two into one.
+    """
+    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
+    hot = readings.where(F.col("timestamp").isNotNull() & ~F.isnan("temperature") & (F.col("temperature") >= F.try_element_at(limit, F.col("city"))))
+    # Sessions whose ends touch are joined, so a session is one microsecond shorter than the pause that parts two alerts.
+    session = F.session_window("timestamp", f"{apart_seconds * 1_000_000 - 1} microseconds")
+    return (
+        hot.groupBy(session.alias("session"), "city")
+        .agg(
+            F.min("timestamp").alias("alert_start"),
+            F.max("timestamp").alias("alert_end"),
+            F.count(F.lit(1)).alias("readings"),
+            F.max("temperature").alias("max_temperature"),
+        )
+        .select("city", "alert_start", "alert_end", "readings", "max_temperature")
+    )
+
+
+def start_versions(aggregated: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Run a small streaming aggregation whose groups can merge, writing its whole result as a new version per batch.
+
+    A changelog cannot tell which of its groups a merged one replaces, so
+    every batch writes all groups to a folder of its own.  A retried batch
+    replaces its folder.  Old versions stay for the queries that read them.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}")
+
+    writer = aggregated.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def read_latest_version(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The last version that was written completely; no rows if there is none."""
+    folders = files.children(spark, root)
+    batches = [int(f.split("=")[1]) for f in folders if f.startswith(f"{BATCH_COLUMN}=") and files.exists(spark, f"{root}/{f}/_SUCCESS")]
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return read_parquet(spark, f"{root}/{BATCH_COLUMN}={max(batches)}", schema)
+
+
 def start_changelog(
     aggregated: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
