@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUOTED = r"^[ \t]*(>[ \t]*)+"
+QUOTED = r"^(?=[ \t]*>)[ \t>]*"
 #: Outweighs the length of any line.
 WHOLE = 2**31 - 1
 

@@ -8,6 +8,9 @@ can't reach the entropy of sixty-four.
 
 from __future__ import annotations
 
+from itertools import pairwise
+from math import log2
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +23,15 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Candidates that are no secrets: plain words, numbers, compound words and paths, UUIDs, and documentation samples.
-ALLOWED = r"^([A-Za-z]+|[0-9_=+/-]+|[A-Za-z]{1,15}([_/+=-]+[A-Za-z]{0,15})*|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*(?i:example|sample|placeholder|xxxx|0000).*)$"
+#: No group repeats without bound: Java's patterns recurse for each repetition, which long strings would overflow.
+ALLOWED = r"^([A-Za-z]+|[0-9_=+/-]+|(?=[A-Za-z])(?!.*[A-Za-z]{16})[A-Za-z_/+=-]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*(?i:example|sample|placeholder|xxxx|0000).*)$"
 #: Words of paths and names that mark a sample where they are part of a string, but say nothing about a key next to them.
 SAMPLE_WORDS = ("examples", "example", "samples", "sample", "placeholders", "placeholder")
 PART = r"[A-Za-z0-9+]{20,}"
 WINDOW = 20
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
+#: Code of the character that stands for a count of zero.
+ZERO = 48
 #: Bits per character from which a window counts as random, by character class.
 HEX_BITS, MIXED_BITS = 3.0, 3.7
 
@@ -55,37 +61,36 @@ def matches(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))
 
 
-def _weight(count: Column) -> Column:
-    return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
-
-
 def window_entropy(text: Column, width: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits per character, of any `width` neighbouring characters."""
-    symbols = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.instr(F.lit(ALPHABET), F.substring(text, i, F.lit(1))))
-
-    def slide(a: Column, i: Column) -> Column:
-        new, old = F.get(symbols_at, i), F.when(i >= width, F.get(symbols_at, i - width)).otherwise(0)
-        gained = F.get(a["counts"], new)
-        lost = F.get(a["counts"], old)
-        same = new == old
-        change = F.when(same, 0.0).otherwise(
-            _weight(gained + 1) - _weight(gained) + F.when(i >= width, _weight(lost - 1) - _weight(lost)).otherwise(0.0)
-        )
-        total = a["total"] + change
-        counts = F.when(same, a["counts"]).otherwise(
-            F.transform(a["counts"], lambda c, k: c + F.when(k == new, 1).when((k == old) & (i >= width), -1).otherwise(0))
-        )
-        bits = F.log2(F.lit(float(width))) - total / width
-        return F.struct(counts.alias("counts"), total.alias("total"), F.when(i >= width - 1, F.greatest(a["most"], bits)).otherwise(a["most"]).alias("most"))
-
-    symbols_at = F.col("symbols")
-    start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("most"))
-    # The symbols are bound once, as the only element of an array, and not computed again at every step.
-    def over(own: Column) -> Column:
-        nonlocal symbols_at
-        symbols_at = own
-        return F.aggregate(F.sequence(F.lit(0), F.size(own) - 1), start, slide, lambda a: a["most"])
+    """The highest Shannon entropy, in bits per character, of any `width` neighbouring characters.
 
+    Counts are kept as a string with one character per symbol of the alphabet, which is quick to read and
+    change in one place. `total` is the sum of count * log2(count); a count's next step changes it by `more`.
+    """
+    weights = [n * log2(n) if n else 0.0 for n in range(width + 2)]
+    more = F.array(*[F.lit(b - a) for a, b in pairwise(weights)])
+
+    def over(symbols: Column) -> Column:
+        def slide(a: Column, i: Column) -> Column:
+            new, old = F.get(symbols, i), F.get(symbols, i - width)
+            gained = F.ascii(F.substring(a["counts"], new, F.lit(1))) - ZERO
+            added = F.overlay(a["counts"], F.char(gained + ZERO + 1), new, F.lit(1))
+            lost = F.ascii(F.substring(a["counts"], old, F.lit(1))) - ZERO
+            return (
+                F.when(i < width, F.struct(added.alias("counts"), (a["total"] + F.get(more, gained)).alias("total"), F.when(i == width - 1, a["total"] + F.get(more, gained)).otherwise(a["least"]).alias("least")))
+                .when(new == old, a)
+                .otherwise(F.struct(
+                    F.overlay(added, F.char(lost + ZERO - 1), old, F.lit(1)).alias("counts"),
+                    (a["total"] + F.get(more, gained) - F.get(more, lost - 1)).alias("total"),
+                    F.least(a["least"], a["total"] + F.get(more, gained) - F.get(more, lost - 1)).alias("least"),
+                ))
+            )
+
+        start = F.struct(F.lit(chr(ZERO) * len(ALPHABET)).alias("counts"), F.lit(0.0).alias("total"), F.lit(width * log2(width)).alias("least"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), start, slide, lambda a: log2(width) - a["least"] / width)
+
+    # The text is split once, and its symbols are bound as the only element of an array, not computed again at every step.
+    symbols = F.transform(F.split(text, ""), lambda c: F.instr(F.lit(ALPHABET), c))
     return F.get(F.transform(F.array(symbols), over), F.lit(0))
 
 
