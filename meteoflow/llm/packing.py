@@ -9,9 +9,7 @@ lies in the emptiest bins of all groups is packed again together, until one grou
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.llm import corpus
+from meteoflow.llm import buffers, corpus
 
 #: Pieces that one task packs at a time.
 GROUP = 16_384
@@ -34,8 +32,53 @@ KNOWN_WORDS = 1_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-#: A full stop or comma after a Latin letter that closes a word: the tokenizer takes it apart from the word anyway.
-_CLOSING = re.compile(rb"[.,](?:(?<=[a-z][.,])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf][.,]))(?=[ \n])")
+#: Bytes of text that are looked up at a time.
+SLICE_BYTES = 1 << 20
+_WORD = buffers.byte_class(buffers.SPACE_BYTES, inverted=True)
+_LOWER = buffers.lower_ascii()
+_CLOSING = buffers.byte_class(b".,")
+_BLANK = buffers.byte_class(b" \n")
+_LETTER = buffers.byte_class(bytes(range(97, 123)))
+#: Second bytes of the accented Latin letters that UTF-8 writes after 0xC3.
+_ACCENTED = buffers.byte_class(bytes(b for b in range(0x80, 0xC0) if b not in (0x97, 0xB7)))
+
+
+class WordTable:
+    """Where each known word's ids stand in a common array; words are known by their 64-bit hash, which is not zero."""
+
+    def __init__(self, words: int) -> None:
+        self.keys = np.zeros(1 << (2 * words).bit_length(), dtype=np.uint64)
+        self.starts, self.sizes = np.zeros(len(self.keys), np.int64), np.zeros(len(self.keys), np.int64)
+        self.ids, self.used, self.words = np.zeros(1 << 16, np.uint32), 0, 0
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash, or -1."""
+        mask = np.uint64(len(self.keys) - 1)
+        at = (hashes & mask).astype(np.int64)
+        held = self.keys[at]
+        going = np.flatnonzero((held != hashes) & (held != 0))
+        while len(going):
+            at[going] = (at[going] + 1) & int(mask)
+            held = self.keys[at[going]]
+            going = going[(held != hashes[going]) & (held != 0)]
+        return np.where(self.keys[at] == hashes, at, -1)
+
+    def add(self, hashes: np.ndarray, ids: list[list[int]]) -> None:
+        """Takes up words that are new and distinct."""
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        starts = self.used + np.cumsum(sizes) - sizes
+        self.used += int(sizes.sum())
+        if self.used > len(self.ids):
+            self.ids = np.append(self.ids, np.zeros(max(self.used, len(self.ids)), np.uint32))
+        self.ids[self.used - int(sizes.sum()) : self.used] = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+        self.words += len(ids)
+        at, left = (hashes & np.uint64(len(self.keys) - 1)).astype(np.int64), np.arange(len(hashes))
+        while len(left):
+            place, first = np.unique(at[left], return_index=True)
+            own = left[first[self.keys[place] == 0]]  # of several words for one free place, the first takes it
+            self.keys[at[own]], self.starts[at[own]], self.sizes[at[own]] = hashes[own], starts[own], sizes[own]
+            left = left[self.keys[at[left]] != hashes[left]]
+            at[left] = (at[left] + 1) & (len(self.keys) - 1)
 
 
 class WordTokenizer:
@@ -44,26 +87,50 @@ class WordTokenizer:
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.known = Tokenizer.from_file(path), WordTable(KNOWN_WORDS)
 
     @staticmethod
-    def words(text: bytes) -> list[bytes]:
-        # Special tokens are told from ordinary text by their case, so a text that may hold one keeps it.
-        return text.split() if b"<|" in text else _CLOSING.sub(rb" \g<0>", text.lower()).split()
-
-    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        split = [self.words(t) for t in texts]
-        every = set(chain.from_iterable(split))
-        new = list(every - self.known.keys())
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = list(every)
-        for at in range(0, len(new), 4096):
-            part = new[at : at + 4096]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False), strict=True):
-                self.known[word] = array("I", found.ids).tobytes()
-        for words in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.uint32)
+    def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Lower-case bytes, starts and ends of words, and the index of each text's first word."""
+        lower = _LOWER[data]
+        before, after = np.concatenate([[0], lower[:-1]]), np.concatenate([lower[1:], [0]])
+        # A full stop or comma after a Latin letter that closes a word: the tokenizer takes it apart from the word anyway.
+        letter = _LETTER[before]
+        letter[2:] |= (lower[:-2] == 0xC3) & _ACCENTED[before[2:]]
+        apart = _CLOSING[lower] & letter & _BLANK[after]
+        # Special tokens are told from ordinary text by their case, so a text that may hold one stays as it is.
+        special = np.flatnonzero((data == 0x3C) & (after == 0x7C))
+        for text in np.unique(np.searchsorted(bounds, special, "right") - 1).tolist():
+            own = slice(bounds[text], bounds[text + 1])
+            lower[own], apart[own] = data[own], False
+        starts, ends, _ = buffers.word_bounds(lower, bounds, _WORD)
+        cuts = np.setdiff1d(np.flatnonzero(apart), starts, assume_unique=True)
+        starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
+        return lower, starts, ends, np.searchsorted(starts, bounds)
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, `end` after each, and where each text's ids begin (one entry more at the end)."""
+        lower, starts, ends, first = self.words(data, bounds)
+        hashes = np.maximum(buffers.word_codes(lower, starts, ends), np.uint64(1))
+        at = self.known.find(hashes)
+        if (at < 0).any():
+            new, own = np.unique(hashes[at < 0], return_index=True)
+            if self.known.words + len(new) > KNOWN_WORDS:
+                self.known = WordTable(max(KNOWN_WORDS, len(hashes)))
+                new, own = np.unique(hashes, return_index=True)
+            else:
+                own = np.flatnonzero(at < 0)[own]
+            whole = lower.tobytes()
+            spelled = [whole[a:b].decode() for a, b in zip(starts[own].tolist(), ends[own].tolist(), strict=True)]
+            for k in range(0, len(new), 4096):
+                found = self.tokenizer.encode_batch_fast(spelled[k : k + 4096], add_special_tokens=False)
+                self.known.add(new[k : k + 4096], [f.ids for f in found])
+            at = self.known.find(hashes)
+        sizes, places = self.known.sizes[at], self.known.starts[at]
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.known.ids[np.repeat(places - before[:-1], sizes) + np.arange(before[-1])]
+        edges = before[first]
+        return np.insert(ids, edges[1:], end).astype("<u4"), edges + np.arange(len(edges))
 
 
 @lru_cache(maxsize=1)
@@ -78,17 +145,22 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int = 1) -> Data
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         words = _tokenizer(tokenizer)
-        for whole in batches:
-            for at in range(0, len(whole), 256):
-                batch = whole.slice(at, 256)
-                out: list[tuple] = []
-                texts = [t or b"" for t in batch.column("text").cast(pa.large_binary()).to_pylist()]
-                for doc, ids in zip(batch.column("doc_id").to_pylist(), words.encode(texts), strict=True):
-                    ids = np.append(ids, np.uint32(end)).astype("<u4")
-                    for k, start in enumerate(range(0, len(ids), capacity)):
-                        own = ids[start : start + capacity]
-                        out.append((doc, k, start, len(own), zlib.crc32(own.tobytes())))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        for batch in batches:
+            data, bounds = buffers.text_buffer(batch.column("text"))
+            for lo, hi in buffers.slices(bounds, SLICE_BYTES):
+                ids, edges = words.encode(data[bounds[lo] : bounds[hi]], bounds[lo : hi + 1] - bounds[lo], end)
+                lengths = np.diff(edges)
+                number = -(-lengths // capacity)
+                text = np.repeat(np.arange(hi - lo), number)
+                piece = np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)
+                start = piece * capacity
+                length = np.minimum(lengths[text] - start, capacity)
+                at, whole = edges[text] + start, memoryview(ids)
+                sums = [zlib.crc32(whole[a:b]) for a, b in zip(at.tolist(), (at + length).tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(lo + text)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(sums, pa.int64())],
+                    names=["doc_id", "piece", "start", "length", "ids_crc32"],
+                )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(scan, PIECES)
 
