@@ -24,7 +24,8 @@ TEMPERATURE_RANGE = (-60.0, 60.0)
 Cut = Callable[[DataFrame], DataFrame]
 
 
-def _cubes(latitude: Column, longitude: Column, width: float) -> list[Column]:
+def cubes(latitude: Column, longitude: Column, width: float) -> list[Column]:
+    """The cube of space, ``width`` km wide, that holds a position."""
     lat, lon = F.radians(latitude), F.radians(longitude)
     return [F.floor(x * F.lit(EARTH_KM / width)) for x in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
 
@@ -38,7 +39,7 @@ def within_distance(points: DataFrame, others: DataFrame, km: float) -> DataFram
     with itself.  Null coordinates pair with nothing.
     """
     width = km * (1 + 1e-9)  # a straight line is never longer than the way along the sphere
-    x, y, z = _cubes(F.col("latitude"), F.col("longitude"), width)
+    x, y, z = cubes(F.col("latitude"), F.col("longitude"), width)
     own = points.select(*POSITION, x.alias("x"), y.alias("y"), z.alias("z"))
     far = others.select(F.col("longitude").alias("near_longitude"), F.col("latitude").alias("near_latitude"), x.alias("x"), y.alias("y"), z.alias("z"))
     for axis in ("x", "y", "z"):

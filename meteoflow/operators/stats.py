@@ -46,6 +46,35 @@ def approx_temperature_quantiles(readings: DataFrame, accuracy: int = 10000) ->
     )
 
 
+# Size of a stored temperature summary. Ranks read from it, or from many merged ones, are off by about 0.2 %.
+SUMMARY_K = 1600
+
+
+def temperature_summaries(readings: DataFrame, k: int = SUMMARY_K) -> DataFrame:
+    """One mergeable summary (a KLL sketch) of the temperatures of every UTC date and city, and their number.
+
+    A summary's size is bounded however many readings it covers.  It depends
+    on its own day and city alone, so a late reading changes only that one.
+    """
+    return (
+        _valid_temperatures(readings)
+        .groupBy(timefn.event_date("timestamp").alias("date"), F.col("city"))
+        .agg(F.count(F.lit(1)).alias("readings"), F.kll_sketch_agg_double("temperature", F.lit(k)).alias("summary"))
+    )
+
+
+def quantiles_over_spans(summaries: DataFrame, days: int = 30, k: int = SUMMARY_K) -> DataFrame:
+    """10th, 50th and 90th percentile over the ``days`` that end with each stored date, per city, from summaries alone.
+
+    Each summary joins the spans of the following days that have a summary
+    themselves, and the summaries of a span are merged.
+    """
+    ends = summaries.select("city", "date")
+    spread = summaries.withColumn("date", F.explode(F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda d: F.date_add("date", d))))
+    merged = spread.join(ends, ["city", "date"]).groupBy("date", "city").agg(F.sum("readings").alias("readings"), F.kll_merge_agg_double("summary", F.lit(k)).alias("summary"))
+    return merged.select("date", "city", "readings", *[F.kll_sketch_get_quantile_double("summary", F.lit(q)).alias(f"p{round(100 * q)}") for q in (0.1, 0.5, 0.9)])
+
+
 def exact_daily_median(readings: DataFrame) -> DataFrame:
     """Per (UTC date, city): exact median temperature (mean of the two middle values for even n).
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from meteoflow import schemas
+from meteoflow.functions import geo, timefn
 from meteoflow.operators import readings as readings_ops
 from meteoflow.operators import rollup, zones
 from meteoflow.plans.decoding import INGEST_CLOCK
@@ -58,3 +62,18 @@ def relabel_history(spark: SparkSession, root: str, boxes: DataFrame, snapshot:
     history.rewrite_history(spark, root, change)
     history.replace_snapshot_atomically(spark, rollup.daily_stats(history.read_history(spark, root)), snapshot)
     return report
+
+
+def backfill_missed(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """Add the topic's readings that a stored history lacks, each distinct one once, and return them.
+
+    Readings are equal if position, measures and event time are, nulls and
+    NaN included; a reading that was received twice and stored once isn't
+    missing.  Running it again finds nothing.
+    """
+    columns = [c for c in schemas.READING_COLUMNS if c not in ("ingested_at", "city")]
+    decoded = readings_ops.decode_readings(records).select(*columns)
+    missing = decoded.distinct().exceptAll(history.read_history(spark, root).select(*columns).distinct()).checkpoint()
+    labelled = missing.withColumn("city", geo.label_city()).withColumn("ingested_at", timefn.clock(None))
+    history.append_history(labelled, root, f"backfill-{uuid.uuid4().hex[:12]}")
+    return missing

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.operators import nearby
+from meteoflow.operators import areas, nearby
 from meteoflow.sources import tables
 
 # The map's points: first and last latitude and longitude in steps of a quarter degree.
@@ -35,6 +35,11 @@ def hourly_temperature_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearby.temperature_map(tables.reading_history(spark, tables_dir), map_points(spark), 50.0, 5)
 
 
+def propose_geofences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A geofence box for every area with many sensors outside all geofences."""
+    return areas.propose_geofences(tables.reading_history(spark, tables_dir), cut=lambda df: df.checkpoint())
+
+
 # DuckDB SQL stating what each job computes, over tables registered under their names; tests
 # compare each job with it.
 _MEANS = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow.operators import stats
+from meteoflow.session import work_dir
 from meteoflow.sources import tables
 
 
@@ -18,6 +19,13 @@ def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return stats.approx_temperature_quantiles(tables.reading_history(spark, tables_dir))
 
 
+def rolling_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature quantiles over 30 days per city, read from summaries that are stored once per day and city."""
+    store = work_dir(spark, "temperature-summaries")
+    stats.temperature_summaries(tables.reading_history(spark, tables_dir)).write.parquet(store)
+    return stats.quantiles_over_spans(spark.read.parquet(store))
+
+
 def exact_daily_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median temperature per day and city."""
     return stats.exact_daily_median(tables.reading_history(spark, tables_dir))

@@ -27,7 +27,7 @@ DATE_PARTITION = "date"
 BATCH_PARTITION = "batch"
 VERSION = "version-"
 
-_STORED = T.StructType(
+STORED = T.StructType(
     schemas.READING.fields
     + [T.StructField(DATE_PARTITION, T.DateType()), T.StructField(BATCH_PARTITION, T.StringType())]
 )
@@ -64,12 +64,12 @@ def append_history(readings: DataFrame, root: str, key: str) -> None:
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """The whole history, nine columns; an empty or missing history has zero rows."""
-    return read_parquet(spark, root, _STORED, missing_ok=True).select(*schemas.READING_COLUMNS)
+    return read_parquet(spark, root, STORED, missing_ok=True).select(*schemas.READING_COLUMNS)
 
 
 def read_history_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """The history with its ``date`` partition column, for date-pruned queries."""
-    return read_parquet(spark, root, _STORED, missing_ok=True).drop(BATCH_PARTITION)
+    return read_parquet(spark, root, STORED, missing_ok=True).drop(BATCH_PARTITION)
 
 
 def read_recent(spark: SparkSession, root: str, as_of, lookback) -> DataFrame:
@@ -130,7 +130,7 @@ def compact_days(spark: SparkSession, root: str, before: dt.date | None = None)
         return None
     paths = [f"{root}/{d}/{b}" for d, names in batches.items() for b in names]
     key, staged, retired = _compacted_key(), files.staging_path(root), files.staging_path(root)
-    append_history(spark.read.schema(_STORED).option("basePath", root).parquet(*paths), staged, key)
+    append_history(spark.read.schema(STORED).option("basePath", root).parquet(*paths), staged, key)
     for day, names in batches.items():
         for name in names:
             files.move(spark, f"{root}/{day}/{name}", f"{retired}/{day}/{name}")
@@ -141,7 +141,8 @@ def compact_days(spark: SparkSession, root: str, before: dt.date | None = None)
     return retired
 
 
-def _batches(spark: SparkSession, root: str) -> set[str]:
+def batches(spark: SparkSession, root: str) -> set[str]:
+    """Folders of a history's batches, ``date=.../batch=...``, relative to its root."""
     days = [d for d in files.children(spark, root) if d.startswith(f"{DATE_PARTITION}=")]
     return {f"{d}/{b}" for d in days for b in files.children(spark, f"{root}/{d}") if b.startswith(f"{BATCH_PARTITION}=")}
 
@@ -159,11 +160,11 @@ def rewrite_history(spark: SparkSession, root: str, change: Callable[[DataFrame]
     root = root.rstrip("/")
     staged, done = files.staging_path(root), set()
     try:
-        while waiting := _batches(spark, root) - done:
-            rows = spark.read.schema(_STORED).option("basePath", root).parquet(*[f"{root}/{b}" for b in sorted(waiting)])
+        while waiting := batches(spark, root) - done:
+            rows = spark.read.schema(STORED).option("basePath", root).parquet(*[f"{root}/{b}" for b in sorted(waiting)])
             (
                 change(rows)
-                .select(*_STORED.fieldNames())
+                .select(*STORED.fieldNames())
                 .hint("rebalance", F.col(DATE_PARTITION))
                 .sortWithinPartitions(DATE_PARTITION, BATCH_PARTITION, "timestamp")
                 .write.mode("overwrite")
