@@ -1,9 +1,9 @@
 """Phrases whose words stand together more often than chance, mined level by level.
 
-A phrase can only be frequent if the phrase without its last word and that word are frequent. Each level
+A phrase can only be frequent if it is frequent without its last word and without its first. Each level
 therefore broadcasts the phrases found so far as a double-array trie, and numpy moves the states of all text
-positions through it at once, one word deeper a step. Where a state accepts and a frequent word follows, a
-candidate of the next level stands; tasks count theirs, and the sums over all tasks decide.
+positions through it at once, one word deeper a step. Where a state accepts and the phrase one word further on
+may be frequent too, a candidate of the next level stands; tasks count theirs, and the sums over all tasks decide.
 
 Tries hold a bounded number of phrases. When a level has more, each part is broadcast and counted by itself.
 """
@@ -25,7 +25,7 @@ from meteoflow.llm import buffers, corpus, repeats
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 #: Phrases that one broadcast trie holds.
 TRIE_PHRASES = 1_000_000
-#: Bits of the table that tells which words may be frequent; its size never grows.
+#: Bits of the table that tells which phrases may be frequent; its size never grows.
 FILTER_BITS = 1 << 25
 #: Bytes of text that a task counts at a time.
 SLICE_BYTES = 1 << 21
@@ -128,7 +128,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words. A null word stands for all words of its language."""
     for data, starts, ends, codes, _, lang in _slices(batches):
-        found, at, count = np.unique(codes, return_index=True, return_counts=True)
+        _, at, count = np.unique(codes, return_index=True, return_counts=True)
         whole = data.tobytes()
         words = [whole[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
         totals = lang.value_counts()
@@ -136,25 +136,40 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [
                 pa.concat_arrays([lang.take(pa.array(at)), totals.field("values")]),
                 pa.array(words + [None] * len(totals), pa.binary()).cast(pa.string()),
-                pa.array(np.append(found, np.zeros(len(totals), np.uint64)).view(np.int64)),
                 pa.concat_arrays([pa.array(count, pa.int64()), totals.field("counts")]),
             ],
-            names=["lang", "word", "code", "count"],
+            names=["lang", "word", "count"],
         )
 
 
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to each word the code that it has in texts."""
+    for batch in batches:
+        data, bounds = buffers.text_buffer(batch.column("word"))
+        seeds = np.array([xxhash.xxh64_intdigest(name) for name in batch.column("lang").to_pylist()], np.uint64)
+        codes = buffers.mixed(buffers.word_codes(data[bounds[0] : bounds[-1]], bounds[:-1] - bounds[0], bounds[1:] - bounds[0]) ^ seeds)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes.view(np.int64))], names=["lang", "word", "count", "code"])
+
+
+def _folded(codes: list[np.ndarray]) -> np.ndarray:
+    """One hash for the words of a phrase; that of a single word is its code."""
+    out = codes[0]
+    for code in codes[1:]:
+        out = buffers.mixed(out * np.uint64(0x9E3779B97F4A7C15) + code)
+    return out
+
+
 def _next_words(trie, frequent):
-    """Counts of accepted phrases with the word that follows, where that word may be frequent."""
+    """Counts of accepted phrases with the word that follows, where the phrase without its first word but with that one may be frequent."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, bits = trie.value, frequent.value
         for _, _, _, codes, linked, _ in _slices(batches):
             at, state = known.states(codes, linked)
-            last = at + known.depth - 1
-            going = linked[last]
-            state, following = state[going], codes[last[going] + 1]
-            going = _is_in(bits, following)
-            state, following = state[going], following[going]
+            going = linked[at + known.depth - 1]
+            at, state = at[going], state[going]
+            going = _is_in(bits, _folded([codes[at + k] for k in range(1, known.depth + 1)]))
+            state, following = state[going], codes[at[going] + known.depth]
             _, first, count = np.unique(buffers.mixed(following + state.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(known.accepts[state[first]]), pa.array(following[first].view(np.int64)), pa.array(count, pa.int64())], names=["phrase", "next", "count"]
@@ -163,41 +178,45 @@ def _next_words(trie, frequent):
     return scan
 
 
-def _is_in(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    place = codes & np.uint64(FILTER_BITS - 1)
+def _is_in(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes & np.uint64(FILTER_BITS - 1)
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _parts(phrases: DataFrame) -> Iterator[DataFrame]:
-    """The phrases in parts that fit a trie."""
-    number = -(-phrases.count() // TRIE_PHRASES)
-    for part in range(number):
-        yield phrases.where(F.pmod(F.xxhash64("codes", F.lit(1)), F.lit(number)) == part)
+def _parts(phrases: DataFrame, length: int) -> Iterator[tuple[DataFrame, np.ndarray, np.ndarray]]:
+    """The phrases in parts that fit a trie: rows, word codes and numbers."""
+    count = -(-phrases.count() // TRIE_PHRASES)
+    for k in range(count):
+        part = phrases.where(F.pmod(F.xxhash64("codes", F.lit(1)), F.lit(count)) == k)
+        rows = part.select("codes", "phrase").toArrow()
+        yield part, rows.column("codes").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, length), rows.column("phrase").to_numpy()
 
 
 def frequent_phrases(texts: DataFrame, words: DataFrame, least: int, longest: int) -> DataFrame:
     """Word codes and counts of all phrases of up to `longest` words that stand at least `least` times."""
     context = texts.sparkSession.sparkContext
-    level = words.select(F.array("code").alias("codes"), F.col("count").alias("a"))
-    found, bits = level, np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for part in _parts(level):
-        place = part.select(F.col("codes")[0].alias("code")).toArrow().column("code").to_numpy().view(np.uint64) & np.uint64(FILTER_BITS - 1)
-        np.bitwise_or.at(bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
-    frequent = context.broadcast(bits)
-    for length in range(2, longest + 1):
-        grown = None
-        for part in _parts(level.withColumn("phrase", F.xxhash64("codes"))):
-            rows = part.select("codes", "phrase").toArrow()
-            codes = rows.column("codes").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, length - 1)
-            trie = context.broadcast(Trie.build(codes, rows.column("phrase").to_numpy()))
+
+    def kept(level: DataFrame) -> DataFrame:
+        return level.withColumn("phrase", F.monotonically_increasing_id()).checkpoint()
+
+    level = kept(words.select(F.array("code").alias("codes"), F.col("count").alias("a")))
+    found = level
+    for length in range(1, longest):
+        bits, grown = np.zeros(FILTER_BITS // 8, dtype=np.uint8), None
+        for _, codes, _ in _parts(level, length):
+            place = _folded([*codes.T]) & np.uint64(FILTER_BITS - 1)
+            np.bitwise_or.at(bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
+        frequent = context.broadcast(bits)
+        for part, codes, numbers in _parts(level, length):
+            trie = context.broadcast(Trie.build(codes, numbers))
             counts = texts.mapInArrow(_next_words(trie, frequent), "phrase long, next long, count long").groupBy("phrase", "next").agg(F.sum("count").alias("n"))
             own = counts.where(F.col("n") >= least).join(part, "phrase").select(F.concat("codes", F.array("next")).alias("codes"), F.col("n").alias("a"))
             grown = own if grown is None else grown.unionByName(own)
         if grown is None:
             break
-        level = grown.checkpoint()
+        level = kept(grown)
         found = found.unionByName(level)
-    return found
+    return found.select("codes", "a")
 
 
 def _whole(column: str) -> Column:
@@ -242,8 +261,8 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     Words are told apart by 64-bit hashes of language and spelling.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("string").alias("text")).where("text is not null")
-    counts = texts.mapInArrow(_words, "lang string, word string, code long, count long").groupBy("lang", "word", "code").agg(F.sum("count").alias("count"))
-    counts = counts.where((F.col("count") >= least) | F.col("word").isNull()).checkpoint()
+    counts = texts.mapInArrow(_words, "lang string, word string, count long").groupBy("lang", "word").agg(F.sum("count").alias("count"))
+    counts = counts.where((F.col("count") >= least) | F.col("word").isNull()).mapInArrow(_coded, "lang string, word string, count long, code long").checkpoint()
     words, totals = counts.where("word is not null"), counts.where("word is null").select("lang", F.col("count").alias("n"))
     phrases = frequent_phrases(texts, words, least, longest)
     size = F.size("codes")
