@@ -23,6 +23,9 @@ MAX_EPOCH_SECONDS = 253402300799  # 9999-12-31 23:59:59
 # Parse options: JSON's NaN/Infinity tokens are numbers; malformed input gives nulls.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
+# Column in which a job keeps parsed envelopes between its steps.
+PARSED = "_env"
+
 
 def payload_text(value: Column | str = "value") -> Column:
     """Payload bytes as UTF-8 text, unchanged; a null payload stays null."""
@@ -70,9 +73,14 @@ def epoch_to_timestamp(seconds: Column | str) -> Column:
 
 
 def with_envelope(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Add the parsed envelope ``env`` to topic records, keeping ``keep`` columns."""
+    """Add the parsed envelope ``env`` to topic records, keeping ``keep`` columns.
+
+    Records that hold their parsed envelope already, as ``PARSED``, are not
+    parsed again.
+    """
     keep = keep if keep is not None else []
-    return records.select(*keep, parse_envelope(payload_text("value")).alias("env"))
+    env = F.col(PARSED) if PARSED in records.columns else parse_envelope(payload_text("value"))
+    return records.select(*keep, env.alias("env"))
 
 
 def explode_measurements(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

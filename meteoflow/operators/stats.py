@@ -7,7 +7,9 @@ histograms of distinct values; gaps are found from per-hour summaries.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
@@ -134,61 +136,55 @@ def sigma_clipped_daily_mean(
     values, drops every value with ``|v - m| > k s`` and stops for a group
     when nothing is dropped.  Rounds run on a histogram of (group, value,
     count), whose size is bounded by the distinct temperatures per day and
-    city however many readings there are; finished groups leave the loop.
+    city however many readings there are.  What is kept always lies between
+    two values, so a group's state is one row, and a round is one join with
+    these rows and one aggregation.  Finished groups leave the loop.
     Every round drops at least one value of each group still in the loop, so
     it ends, and no group is left out.
-    ``cut`` cuts the lineage between rounds (for example
-    ``DataFrame.checkpoint``).
+    ``cut`` cuts the lineage of the histogram and of each round's states (for
+    example ``DataFrame.checkpoint``).
     """
     key = ["date", "city"]
-    hist = (
+    cut = cut or (lambda rows: rows)
+    hist = cut(
         _valid_temperatures(readings)
         .groupBy(timefn.event_date("timestamp").alias("date"), F.col("city"), F.col("temperature").alias("v"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    totals = hist.groupBy(*key).agg(F.sum("n").alias("total"))
-    active = hist.withColumn("kept", F.lit(True))
+    too_far = lambda v: F.abs(v - F.col("m")) > k * F.col("s")
+    # No number exceeds NaN, so the first round keeps everything.
+    active = hist.groupBy(*key).agg(
+        F.sum("n").alias("total"), F.min("v").alias("low"), F.max("v").alias("high"),
+        F.min("v").alias("m"), F.lit(math.nan).alias("s"),
+    )
     finished: list[DataFrame] = []
     for rnd in count(1):
-        kept = active.where("kept")
-        moments = kept.groupBy(*key).agg(
-            F.sum("n").alias("cnt"),
-            (F.sum(F.col("n") * F.col("v")) / F.sum("n")).alias("m"),
-        )
-        dev = (
-            kept.join(moments, key)
+        n, off = F.col("n"), F.col("v") - F.col("m")  # squares around a value nearby keep their precision
+        sums = (
+            hist.join(active, key)
+            .where(F.col("v").between(F.col("low"), F.col("high")) & ~too_far(F.col("v")))
             .groupBy(*key)
             .agg(
-                F.first("cnt").alias("cnt"),
-                F.first("m").alias("m"),
-                F.sqrt(F.sum(F.col("n") * (F.col("v") - F.col("m")) ** 2) / F.first("cnt")).alias("s"),
+                F.first("total").alias("total"), F.min("v").alias("low"), F.max("v").alias("high"), F.sum("n").alias("cnt"),
+                (F.sum(n * F.col("v")) / F.sum("n")).alias("m"),
+                (F.sum(n * off * off) / F.sum("n") - (F.sum(n * off) / F.sum("n")) ** 2).alias("square"),
             )
         )
-        marked = active.join(dev, key).withColumn(
-            "drop_now", F.col("kept") & (F.abs(F.col("v") - F.col("m")) > k * F.col("s"))
-        )
-        if cut is not None:
-            marked = cut(marked)
-        changed = marked.where("drop_now").select(*key).distinct()
-        done = dev.join(changed, key, "left_anti").select(*key, "m", "cnt", F.lit(rnd).alias("rounds"))
-        finished.append(done)
-        active = (
-            marked.join(changed, key, "left_semi")
-            .select(*key, "v", "n", (F.col("kept") & ~F.col("drop_now")).alias("kept"))
+        states = cut(
+            sums.withColumn("s", F.sqrt(F.greatest("square", F.lit(0.0))))
+            .withColumn("open", (F.col("low") < F.col("high")) & (too_far(F.col("low")) | too_far(F.col("high"))))
+            .withColumn("rounds", F.lit(rnd))
         )
-        if cut is not None:
-            active = cut(active)
-        if changed.isEmpty():
+        finished.append(states.where(~F.col("open")))
+        active = states.where("open").select(*key, "total", "low", "high", "m", "s")
+        if active.isEmpty():
             break
-    result = finished[0]
-    for part in finished[1:]:
-        result = result.unionByName(part)
-    return result.join(totals, key).select(
+    return reduce(DataFrame.unionByName, finished).select(
         *key,
         F.col("m").alias("clipped_mean"),
         F.col("cnt").alias("kept"),
         (F.col("total") - F.col("cnt")).alias("dropped"),
-        F.col("rounds").cast("int").alias("rounds"),
+        "rounds",
     )
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteoflow.functions import geo, timefn
+from meteoflow.functions import decode, geo, timefn
 from meteoflow.operators import quality, recovery, zones
 from meteoflow.operators.readings import decode_readings
 from meteoflow.session import work_dir
-from meteoflow.sources import history, tables
+from meteoflow.sources import files, history, tables
 
 # Reporting span of the recorded history, checked for daily coverage.
 SPAN_START = _dt.date(2025, 3, 1)
@@ -35,17 +35,25 @@ def route_messages(records: DataFrame, quarantine: str, history_root: str, key:
 
     A record can hold both: its complete readings continue to the history
     although the record is also set aside.  Both writes belong to batch
-    ``key``, so a repeated call changes nothing.
+    ``key``, so a repeated call changes nothing.  Each message is parsed
+    once: both tables are written from the same parsed messages, which are
+    kept in the shared work folder until then.
     """
+    spark = records.sparkSession
+    staged = work_dir(spark, "parsed")
+    text = F.when(F.size("reasons") > 0, F.col("_text")).alias("_text")
+    quality.parse_messages(records).select("partition", "offset", "reasons", text, decode.PARSED).write.parquet(staged)
+    parsed = spark.read.parquet(staged)
     (
-        quality.quarantine_bad_messages(records)
+        quality.listed_reasons(parsed.where(F.size("reasons") > 0))
         .withColumn("batch", F.lit(key))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")
         .parquet(quarantine)
     )
-    history.append_history(quality.complete_readings(decode_readings(records)), history_root, key)
+    history.append_history(quality.complete_readings(decode_readings(parsed)), history_root, key)
+    files.remove_own(spark, staged)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
