@@ -32,6 +32,7 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NEAR = re.compile(r"[0-9@](?:[^0-9@]{0,12}[0-9@])*")
 _SPACE = re.compile(r"\s")
+_BETWEEN = re.compile(r"(?<=\w)@(?=\w)")
 #: The two sides of an address in any script, the first one read backwards.
 _LOCAL, _HOST = re.compile(r"[\w.%+-]*"), re.compile(r"[\w.-]*")
 _LOCAL_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -97,7 +98,8 @@ def respelled(kind: int, span: str) -> list[str]:
     digits = re.sub("[^0-9]", "", span)
     if kind == 0:
         at = span.index("@")
-        return [f"{span[: at + 2]}ü{span[at + 2 :]}"]
+        places = [at // 2, at + 2, at + 1 + (len(span) - at) // 2]  # letters of other scripts may stand anywhere
+        return [f"{span[:i]}ü{span[i:]}" for i in places] + [f"{span[: at + 2]}ü{span[at + 2 : at + 4]}-{span[at + 4 :].lstrip('.-')}"]
     if kind == 3 and len(digits) >= 10:
         area, middle, end = digits[-10:-7], digits[-7:-4], digits[-4:]
         return [f"({area}) {middle}-{end}", f"{area}-{middle}-{end}", f"{area}.{middle}.{end}"]
@@ -106,15 +108,29 @@ def respelled(kind: int, span: str) -> list[str]:
     return []
 
 
+def lookalikes(kind: int, span: str) -> list[str]:
+    """Dates of a phone number's digits, which are no personal data."""
+    digits = re.sub("[^0-9]", "", span)
+    return [f"{digits[:4]}-{digits[4:6]}-{digits[6:8]}", f"{digits[:2]}.{digits[2:4]}.{digits[4:8]}"] if kind == 3 else []
+
+
 def examples(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Windows of character classes with a tag for each character: 0, or one more than the kind of span it lies in."""
+    """Windows of character classes with a tag for each character: 0, or one more than the kind of span it lies in.
+
+    An at-sign between letters that no rule covers may belong to an address in another spelling. Its
+    surroundings are left out, as they would teach the tagger to miss such addresses.
+    """
     spans = by_rule(text)
     for lo, hi in stretches(text):
+        if any(not any(a <= m.start() < b for a, _, b in spans) for m in _BETWEEN.finditer(text, lo, hi)):
+            continue
         own = [s for s in spans if s[0] >= lo and s[2] <= hi]
         variants = [(text[lo:hi], [(a - lo, k, b - lo) for a, k, b in own])]
         for a, k, b in own[:1]:
             for other in respelled(k, text[a:b]):
                 variants.append((text[lo:a] + other + text[b : b + MARGIN], [(a - lo, k, a - lo + len(other))]))
+            for other in lookalikes(k, text[a:b]):
+                variants.append((text[lo:a] + other + text[b : b + MARGIN], []))
         for words, marked in variants:
             tags, codes = np.zeros(len(words), np.int64), symbols(words)
             for a, k, b in marked:
@@ -164,8 +180,10 @@ def tag_stretches(tagger: Tagger, texts: list[str]) -> list[np.ndarray]:
 
 
 def _plausible(kind: int, span: str) -> bool:
-    digits = sum(c.isdigit() for c in span)
-    return (("@" in span and "." in span), (digits >= 4 and span.count(".") == 3), 12 <= digits <= 19, 7 <= digits <= 15)[kind] and len(span) < 80
+    """Tells whether a tagged span can be what its tag says. Card numbers must pass their checksum in any spelling."""
+    digits = re.sub("[^0-9]", "", span)
+    card = 12 <= len(digits) <= 19 and passes_luhn(digits)
+    return (("@" in span and "." in span), (len(digits) >= 4 and span.count(".") == 3), card, 7 <= len(digits) <= 15)[kind] and len(span) < 80
 
 
 def learned(text: str, areas: list[tuple[int, int]], tags: list[np.ndarray], known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:

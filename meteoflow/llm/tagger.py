@@ -84,7 +84,7 @@ class Tagger:
         np.subtract.at(pairs, (tags[:, :-1], tags[:, 1:]), 1)
         return slope, pairs
 
-    def train(self, windows: np.ndarray, tags: np.ndarray, steps: int = 150, batch: int = 96, rate: float = 0.02) -> None:
+    def train(self, windows: np.ndarray, tags: np.ndarray, steps: int = 300, batch: int = 96, rate: float = 0.02) -> None:
         """Adam on random batches; the result depends on the data alone."""
         rng = np.random.default_rng(3)
         first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
