@@ -1,11 +1,11 @@
 """Phrases whose words stand together more often than chance, mined level by level.
 
 A phrase can only be frequent if it is frequent without its last word and without its first. Each level
-therefore broadcasts the phrases found so far as a double-array trie, and numpy moves the states of all text
-positions through it at once, one word deeper a step. Where a state accepts and the phrase one word further on
-may be frequent too, a candidate of the next level stands; tasks count theirs, and the sums over all tasks decide.
+therefore reads the texts once and counts only phrases both of whose shorter ones may be frequent, which a
+bitmap of fixed size tells. Tasks count theirs, and the sums over all tasks decide.
 
-Tries hold a bounded number of phrases. When a level has more, each part is broadcast and counted by itself.
+Frequent words are numbered, so a phrase is one or two whole numbers in the shuffle. No phrases pass through
+the driver: it gets the codes of frequent words, part by part, and the bitmaps.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +24,12 @@ from meteoflow.llm import buffers, corpus, repeats
 
 #: Characters that end a piece of text; no phrase reaches across one.
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
-#: Phrases that one broadcast trie holds.
+#: Phrases that one broadcast trie holds; those of the vocabulary are single words.
 TRIE_PHRASES = 1_000_000
 #: Bits of the table that tells which phrases may be frequent; its size never grows.
 FILTER_BITS = 1 << 25
+#: Bits that Spark gathers in one row of that table.
+ROW_BITS = 1 << 15
 #: Bytes of text that a task counts at a time.
 SLICE_BYTES = 1 << 21
 #: Parts of a language's phrases, which are ranked apart before the final ranking.
@@ -40,68 +43,33 @@ _SEPARATOR = buffers.byte_class(SEPARATORS)
 
 @dataclass(frozen=True)
 class Trie:
-    """A double-array trie over words: from state s, the word numbered c leads to base[s] + c if check there says s."""
+    """Phrases of one length. For each depth, the sorted hashes of a state and the word that leads on from it."""
 
-    words: np.ndarray
-    base: np.ndarray
-    check: np.ndarray
+    edges: list[np.ndarray]
     accepts: np.ndarray
-    depth: int
 
     @classmethod
     def build(cls, phrases: np.ndarray, keys: np.ndarray) -> Trie:
-        """Of phrases of one length, a row of word codes each; `keys` are what their last states accept."""
-        words, numbers = np.unique(phrases, return_inverse=True)
-        numbers = numbers.reshape(phrases.shape).astype(np.int64) + 1
-        width, depth = len(words) + 1, phrases.shape[1]
-        # The root's children stand first. Later ones stand behind them, which keeps every base positive.
-        room = width + 2 * numbers.size + 2 * width
-        base, check, free = np.zeros(room, np.int64), np.full(room, -1, np.int64), np.ones(room, bool)
-        free[:width] = False
-        state, lowest = np.zeros(len(phrases), np.int64), width
-        for level in range(depth):
-            steps, row, back = np.unique(state * width + numbers[:, level], return_index=True, return_inverse=True)
-            parents, own = steps // width, steps % width
-            heads = np.flatnonzero(np.diff(parents, prepend=-1))
-            counts = np.diff(np.append(heads, len(parents)))
-            if level:
-                for i in np.argsort(-counts, kind="stable").tolist():
-                    children = own[heads[i] : heads[i] + counts[i]]
-                    at = lowest
-                    while True:
-                        if at + 2 * width + 64 > len(free):
-                            more = len(free)
-                            base, check, free = np.append(base, np.zeros(more, np.int64)), np.append(check, np.full(more, -1, np.int64)), np.append(free, np.ones(more, bool))
-                        starts = at + np.flatnonzero(free[at : at + 64])
-                        fits = starts[free[starts[:, None] - children[0] + children].all(axis=1)]
-                        if len(fits):
-                            break
-                        at += 64
-                    base[parents[heads[i]]] = fits[0] - children[0]
-                    free[fits[0] - children[0] + children] = False
-                    while not free[lowest]:
-                        lowest += 1
-            slots = base[parents] + own
-            check[slots] = parents
-            state = slots[back.ravel()]
-        accepts = np.zeros(len(base), np.int64)
+        """Of a row of word codes for each phrase; `keys` are what their last states accept."""
+        edges, state = [], np.zeros(len(phrases), dtype=np.int64)
+        for codes in phrases.T:
+            own, state = np.unique(codes ^ buffers.mixed(state.astype(np.uint64)), return_inverse=True)
+            edges.append(own)
+        accepts = np.zeros(len(edges[-1]), dtype=np.int64)
         accepts[state] = keys
-        used = int(np.flatnonzero(~free)[-1]) + 1 + width
-        return cls(words, *(np.append(a, np.full(max(0, used - len(a)), -1))[:used].astype(np.int32) for a in (base, check)), np.append(accepts, np.zeros(max(0, used - len(accepts)), np.int64))[:used], depth)
+        return cls(edges, accepts)
 
     def states(self, codes: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions at which a phrase starts, and the states that accept it. `linked`: whether a word and the next share a piece."""
-        numbers = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
-        numbers = np.where(self.words[numbers] == codes, numbers + 1, 0).astype(np.int32)
-        at, state = np.arange(len(codes)), np.zeros(len(codes), np.int32)
-        for step in range(self.depth):
+        at, state = np.arange(len(codes)), np.zeros(len(codes), dtype=np.int64)
+        for step, edges in enumerate(self.edges):
             if step:
                 going = (at + step < len(codes)) & linked[at + step - 1]
                 at, state = at[going], state[going]
-            number = numbers[at + step]
-            slot = self.base[state] + number
-            going = (number > 0) & (self.check[slot] == state)
-            at, state = at[going], slot[going]
+            wanted = codes[at + step] ^ buffers.mixed(state.astype(np.uint64))
+            state = np.minimum(np.searchsorted(edges, wanted), len(edges) - 1)
+            going = edges[state] == wanted
+            at, state = at[going], state[going]
         return at, state
 
 
@@ -151,72 +119,106 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes.view(np.int64))], names=["lang", "word", "count", "code"])
 
 
-def _folded(codes: list[np.ndarray]) -> np.ndarray:
-    """One hash for the words of a phrase; that of a single word is its code."""
-    out = codes[0]
-    for code in codes[1:]:
-        out = buffers.mixed(out * np.uint64(0x9E3779B97F4A7C15) + code)
+def _vocabulary(words: DataFrame) -> tuple[list[Broadcast], int]:
+    """Broadcast tries that number the words from 1, and the bits that a number takes."""
+    tries, numbered = [], 0
+    parts = -(-words.count() // TRIE_PHRASES)
+    for k in range(parts):
+        codes = words.where(F.pmod(F.xxhash64("code"), F.lit(parts)) == k).select("code").toArrow().column("code").to_numpy().view(np.uint64)
+        if len(codes):
+            trie = Trie.build(codes[:, None], np.arange(numbered + 1, numbered + len(codes) + 1))
+            tries.append(words.sparkSession.sparkContext.broadcast(trie))
+            numbered += len(codes)
+    return tries, max(1, numbered.bit_length())
+
+
+def _numbers(tries: list[Broadcast], codes: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The number of each word, 0 for words that aren't frequent."""
+    out = np.zeros(len(codes), dtype=np.int64)
+    for trie in tries:
+        at, state = trie.value.states(codes, linked)
+        out[at] = trie.value.accepts[state]
     return out
 
 
-def _next_words(trie, frequent):
-    """Counts of accepted phrases with the word that follows, where the phrase without its first word but with that one may be frequent."""
+def _numbered(tries: list[Broadcast]):
+    """Gives words their numbers in place of their codes."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch.column("code").to_numpy().view(np.uint64)
+            numbers = pa.array(_numbers(tries, codes, np.zeros(len(codes), dtype=bool)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([*batch.select(["lang", "word", "count"]).columns, numbers], names=["lang", "word", "count", "code"])
+
+    return scan
+
+
+def _places(numbers: list[np.ndarray]) -> np.ndarray:
+    """Where the bitmap tells whether phrases of these words may be frequent."""
+    out = numbers[0].astype(np.uint64)
+    for number in numbers[1:]:
+        out = buffers.mixed(out * np.uint64(0x9E3779B97F4A7C15) + number.astype(np.uint64))
+    return (out & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+
+
+def _counted(tries: list[Broadcast], bits: int, length: int, frequent: Broadcast | None):
+    """Counts of phrases of `length` frequent words. With a bitmap, only of those whose two shorter phrases are in it."""
+    room = 63 // bits
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, bits = trie.value, frequent.value
         for _, _, _, codes, linked, _ in _slices(batches):
-            at, state = known.states(codes, linked)
-            going = linked[at + known.depth - 1]
-            at, state = at[going], state[going]
-            going = _is_in(bits, _folded([codes[at + k] for k in range(1, known.depth + 1)]))
-            state, following = state[going], codes[at[going] + known.depth]
-            _, first, count = np.unique(buffers.mixed(following + state.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(known.accepts[state[first]]), pa.array(following[first].view(np.int64)), pa.array(count, pa.int64())], names=["phrase", "next", "count"]
-            )
+            numbers = _numbers(tries, codes, linked)
+            pairs = linked[:-1] & (numbers[:-1] > 0) & (numbers[1:] > 0)
+            going = pairs
+            for k in range(1, length - 1):
+                going = going[:-1] & pairs[k:]
+            at = np.flatnonzero(going)
+            if frequent is not None:
+                for first in (0, 1):
+                    place = _places([numbers[at + first + k] for k in range(length - 1)])
+                    at = at[(frequent.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
+            packed = {f"part{k}": sum(numbers[at + j] << (bits * (j - k)) for j in range(k, min(length, k + room))) for k in range(0, length, room)}
+            yield from pa.table(packed).group_by(list(packed), use_threads=False).aggregate([([], "count_all")]).combine_chunks().to_batches()
 
     return scan
 
 
-def _is_in(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64(FILTER_BITS - 1)
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+def _unpacked(bits: int, length: int):
+    """The word numbers of counted phrases, and their places in the bitmap."""
+    room = 63 // bits
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = [batch.column(f"part{k // room * room}").to_numpy() >> (bits * (k % room)) & (2**bits - 1) for k in range(length)]
+            codes = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * length), pa.array(np.stack(numbers, axis=1).astype(np.int32).ravel()))
+            yield pa.RecordBatch.from_arrays([codes, batch.column("a"), pa.array(_places(numbers))], names=["codes", "a", "place"])
 
-def _parts(phrases: DataFrame, length: int) -> Iterator[tuple[DataFrame, np.ndarray, np.ndarray]]:
-    """The phrases in parts that fit a trie: rows, word codes and numbers."""
-    count = -(-phrases.count() // TRIE_PHRASES)
-    for k in range(count):
-        part = phrases.where(F.pmod(F.xxhash64("codes", F.lit(1)), F.lit(count)) == k)
-        rows = part.select("codes", "phrase").toArrow()
-        yield part, rows.column("codes").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, length), rows.column("phrase").to_numpy()
+    return scan
 
 
-def frequent_phrases(texts: DataFrame, words: DataFrame, least: int, longest: int) -> DataFrame:
-    """Word codes and counts of all phrases of up to `longest` words that stand at least `least` times."""
-    context = texts.sparkSession.sparkContext
+def _bitmap(places: DataFrame) -> np.ndarray:
+    """A bit for each place."""
+    out = np.zeros((FILTER_BITS // ROW_BITS, ROW_BITS // 8), dtype=np.uint8)
+    row = F.floor(F.col("place") / ROW_BITS).alias("row")
+    for r in places.groupBy(row).agg(F.bitmap_construct_agg(F.col("place") % ROW_BITS).alias("bits")).toLocalIterator():
+        out[r.row] = np.frombuffer(r.bits, dtype=np.uint8)
+    return out.ravel()
 
-    def kept(level: DataFrame) -> DataFrame:
-        return level.withColumn("phrase", F.monotonically_increasing_id()).checkpoint()
 
-    level = kept(words.select(F.array("code").alias("codes"), F.col("count").alias("a")))
-    found = level
-    for length in range(1, longest):
-        bits, grown = np.zeros(FILTER_BITS // 8, dtype=np.uint8), None
-        for _, codes, _ in _parts(level, length):
-            place = _folded([*codes.T]) & np.uint64(FILTER_BITS - 1)
-            np.bitwise_or.at(bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
-        frequent = context.broadcast(bits)
-        for part, codes, numbers in _parts(level, length):
-            trie = context.broadcast(Trie.build(codes, numbers))
-            counts = texts.mapInArrow(_next_words(trie, frequent), "phrase long, next long, count long").groupBy("phrase", "next").agg(F.sum("count").alias("n"))
-            own = counts.where(F.col("n") >= least).join(part, "phrase").select(F.concat("codes", F.array("next")).alias("codes"), F.col("n").alias("a"))
-            grown = own if grown is None else grown.unionByName(own)
-        if grown is None:
-            break
-        level = kept(grown)
-        found = found.unionByName(level)
-    return found.select("codes", "a")
+def frequent_phrases(texts: DataFrame, words: DataFrame, tries: list[Broadcast], bits: int, least: int, longest: int) -> DataFrame:
+    """Word numbers and counts of all phrases of up to `longest` words that stand at least `least` times."""
+    found, frequent = words.select(F.array("code").alias("codes"), F.col("count").alias("a")), None
+    for length in range(2, longest + 1) if tries else ():
+        parts = [f"part{k}" for k in range(0, length, 63 // bits)]
+        counts = texts.mapInArrow(_counted(tries, bits, length, frequent), ", ".join(f"{p} long" for p in [*parts, "count_all"])).groupBy(*parts).agg(F.sum("count_all").alias("a"))
+        level = counts.where(F.col("a") >= least).mapInArrow(_unpacked(bits, length), "codes array<int>, a long, place long").checkpoint()
+        found = found.unionByName(level.select("codes", "a"))
+        if length < longest:
+            bitmap = _bitmap(level)
+            if not bitmap.any():
+                break
+            frequent = texts.sparkSession.sparkContext.broadcast(bitmap)
+    return found
 
 
 def _whole(column: str) -> Column:
@@ -264,7 +266,9 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     counts = texts.mapInArrow(_words, "lang string, word string, count long").groupBy("lang", "word").agg(F.sum("count").alias("count"))
     counts = counts.where((F.col("count") >= least) | F.col("word").isNull()).mapInArrow(_coded, "lang string, word string, count long, code long").checkpoint()
     words, totals = counts.where("word is not null"), counts.where("word is null").select("lang", F.col("count").alias("n"))
-    phrases = frequent_phrases(texts, words, least, longest)
+    tries, bits = _vocabulary(words)
+    words = words.mapInArrow(_numbered(tries), "lang string, word string, count long, code int")
+    phrases = frequent_phrases(texts, words, tries, bits, least, longest)
     size = F.size("codes")
     inner = phrases.where(size > 2).select(F.explode(F.array(F.slice("codes", F.lit(1), size - 1), F.slice("codes", F.lit(2), size - 1))).alias("codes"), "a")
     inner = inner.groupBy("codes").agg(F.max("a").alias("inside"))

@@ -58,6 +58,22 @@ def test_phrases_equal_plain_counting(spark, rows, monkeypatch, phrases, longest
     assert got == plain(rows, 20, longest, top) and len(got) > 9
 
 
+def test_each_level_reads_the_texts_once(spark, rows, monkeypatch, tmp_path):
+    monkeypatch.setattr(collocations, "TRIE_PHRASES", 5)
+    found = collocations._vocabulary
+    monkeypatch.setattr(collocations, "_vocabulary", lambda words: (found(words)[0], 30))  # wide numbers, so phrases take several columns
+
+    def logged(batches):
+        with (tmp_path / "reads").open("a") as log:
+            log.write("x")
+        yield from batches
+
+    docs = spark.createDataFrame([(i, *r, 1, "x") for i, r in enumerate(rows)], SCHEMA).coalesce(1).mapInArrow(logged, SCHEMA)
+    got = sorted(map(tuple, collocations.collocations(docs, least=20).collect()))
+    assert got == plain(rows, 20, 5, 2000)
+    assert len((tmp_path / "reads").read_text()) == 5  # words, then phrases of two to five
+
+
 def test_trie_accepts_its_phrases_alone():
     rng = np.random.default_rng(3)
     for depth in (1, 2, 4):
