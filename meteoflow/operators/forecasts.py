@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.functions import decode
 from meteoflow.operators.nearby import POSITION, TEMPERATURE_RANGE
 
+#: Length of the spans of time in which forecasts and measurements meet, as a multiple of the search distance.
+SPAN = 24
+
 
 def _usable(element: Column) -> Column:
     return element["dt"].between(decode.MIN_EPOCH_SECONDS, decode.MAX_EPOCH_SECONDS) & element["main"]["temp"].between(*TEMPERATURE_RANGE)
@@ -43,26 +46,32 @@ def forecast_accuracy(records: DataFrame, within_seconds: int = 1800) -> DataFra
     sent with; of two equally near, the earlier.  Several measurements at one
     time count as their mean.  Resent messages count again.
 
-    The nearest measurement is found by an equi-join: time is cut into slots
-    as long as the search reaches, and a forecast looks into its own slot and
-    the two beside it.  A busy sensor is thereby spread over its slots.
+    No forecast is paired with more than two measurements: sorted by time, they
+    are the last one up to the forecast's time and the first one from there on.
+    A busy sensor's rows are spread over spans of time, and measurements near
+    the edge of a span are in both.
     """
     messages = measured_and_forecast(records)
-    actual = messages.groupBy(*POSITION, F.col("measured_at").alias("at")).agg(F.avg("temperature").alias("actual")).withColumn("slot", F.floor(F.col("at") / within_seconds))
-    forecasts = messages.select(*POSITION, "measured_at", F.explode("later").alias("e")).select(*POSITION, "measured_at", F.col("e.dt").alias("due"), F.col("e.main.temp").alias("forecast"))
-    # Equal forecasts have equal errors, so each is looked up once and counts as often as it was sent.
-    forecasts = forecasts.groupBy(*POSITION, "measured_at", "due", "forecast").agg(F.count(F.lit(1)).alias("times"))
-    slot = F.floor(F.col("due") / within_seconds)
-    searched = forecasts.withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1)))
-    distance = F.abs(F.col("at") - F.col("due"))
-    fits = (distance <= within_seconds) & (F.col("at") > F.col("measured_at"))
-    nearest = F.min(F.when(fits, F.struct(distance.alias("distance"), F.col("at").alias("at"), F.col("actual").alias("actual")))).alias("nearest")
-    found = searched.join(actual, [*POSITION, "slot"], "left").groupBy(*POSITION, "measured_at", "due", "forecast", "times").agg(nearest)
-    error = F.col("forecast") - F.col("nearest.actual")
-    measured = F.sum(F.when(error.isNotNull(), F.col("times")).otherwise(0))
-    return found.groupBy(F.floor((F.col("due") - F.col("measured_at")) / 3600).alias("lead_hours")).agg(
-        F.sum("times").alias("forecasts"),
-        measured.alias("measured"),
-        F.try_divide(F.sum(error * F.col("times")), measured).alias("bias"),
-        F.try_divide(F.sum(F.abs(error) * F.col("times")), measured).alias("mean_abs_error"),
+    span = SPAN * within_seconds
+    reached = F.array_distinct(F.array(*(F.floor((F.col("time") + s) / span) for s in (-within_seconds, within_seconds))))
+    actual = messages.groupBy(*POSITION, F.col("measured_at").alias("time")).agg(F.avg("temperature").alias("actual"))
+    actual = actual.select(*POSITION, F.explode(reached).alias("span"), "time", F.struct(F.col("time").alias("at"), "actual").alias("measurement"))
+    forecasts = messages.select(*POSITION, "measured_at", F.explode("later").alias("e")).select(
+        *POSITION, F.floor(F.col("e.dt") / span).alias("span"), F.col("e.dt").alias("time"), "measured_at", F.col("e.main.temp").alias("forecast")
+    )
+    sensor = Window.partitionBy(*POSITION, "span")
+    last = F.last("measurement", ignorenulls=True)
+    events = forecasts.unionByName(actual, allowMissingColumns=True).withColumns(
+        {"before": last.over(sensor.orderBy("time")), "after": last.over(sensor.orderBy(F.desc("time")))}
+    )
+
+    def fitting(found: Column) -> Column:
+        distance = F.abs(found["at"] - F.col("time"))
+        fits = (distance <= within_seconds) & (found["at"] > F.col("measured_at"))
+        return F.when(fits, F.struct(distance.alias("distance"), found["at"].alias("at"), found["actual"].alias("actual")))
+
+    nearest = F.least(fitting(F.col("before")), fitting(F.col("after")))
+    error = F.col("forecast") - nearest["actual"]
+    return events.where("forecast is not null").select(F.floor((F.col("time") - F.col("measured_at")) / 3600).alias("lead_hours"), error.alias("error")).groupBy("lead_hours").agg(
+        F.count(F.lit(1)).alias("forecasts"), F.count("error").alias("measured"), F.avg("error").alias("bias"), F.avg(F.abs("error")).alias("mean_abs_error")
     )

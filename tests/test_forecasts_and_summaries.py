@@ -51,6 +51,11 @@ def test_forecast_errors(spark, request, dataset):
     check(forecasts.forecast_accuracy(records).collect(), [None if r.value is None else bytes(r.value).decode("utf-8", "replace") for r in records.collect()])
 
 
+def test_forecasts_are_not_paired_with_all_measurements(spark, sf001):
+    plan = forecasts.forecast_accuracy(tables.topic_records(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Join" not in plan
+
+
 def test_forecasts_with_many_measurements(spark):
     rng, payloads = random.Random(3), []
     for _ in range(600):
