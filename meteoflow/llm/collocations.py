@@ -2,7 +2,7 @@
 
 A phrase can only be frequent if it is frequent without its last word and without its first. Each level
 therefore reads the texts once and counts only phrases both of whose shorter ones may be frequent, which a
-bitmap of fixed size tells. Tasks count theirs, and the sums over all tasks decide.
+bitmap of fixed size tells. Tasks add up the counts of their texts, and the sums over all tasks decide.
 
 Frequent words are numbered, so a phrase is one or two whole numbers in the shuffle. No phrases pass through
 the driver: it gets the codes of frequent words, part by part, and the bitmaps.
@@ -32,6 +32,8 @@ FILTER_BITS = 1 << 25
 ROW_BITS = 1 << 15
 #: Bytes of text that a task counts at a time.
 SLICE_BYTES = 1 << 21
+#: Counts that a task gathers before it adds up those of equal phrases.
+GATHERED_COUNTS = 1 << 18
 #: Parts of a language's phrases, which are ranked apart before the final ranking.
 RANKING_PARTS = 32
 UNKNOWN = "und"
@@ -161,11 +163,35 @@ def _places(numbers: list[np.ndarray]) -> np.ndarray:
     return (out & np.uint64(FILTER_BITS - 1)).astype(np.int64)
 
 
+def _added_up(counts: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """Counts with those of equal phrases added up, as far as GATHERED_COUNTS of them reach. All columns but count_all tell phrases apart."""
+    gathered, size = [], 0
+    for table in counts:
+        gathered.append(table)
+        size += len(table)
+        if size > GATHERED_COUNTS:
+            whole = _sums(gathered)
+            # Counts that hardly repeat are passed on; otherwise adding them up again and again would take longer than it saves.
+            gathered, size = ([], 0) if len(whole) > GATHERED_COUNTS // 2 else ([whole], len(whole))
+            if not gathered:
+                yield whole
+    if gathered:
+        yield _sums(gathered)
+
+
+def _sums(counts: list[pa.Table]) -> pa.Table:
+    if len(counts) == 1:
+        return counts[0]
+    names = counts[0].column_names
+    keys = [name for name in names if name != "count_all"]
+    return pa.concat_tables(counts).group_by(keys, use_threads=False).aggregate([("count_all", "sum")]).rename_columns({"count_all_sum": "count_all"}).select(names)
+
+
 def _counted(tries: list[Broadcast], bits: int, length: int, frequent: Broadcast | None):
     """Counts of phrases of `length` frequent words. With a bitmap, only of those whose two shorter phrases are in it."""
     room = 63 // bits
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for _, _, _, codes, linked, _ in _slices(batches):
             numbers = _numbers(tries, codes, linked)
             pairs = linked[:-1] & (numbers[:-1] > 0) & (numbers[1:] > 0)
@@ -178,7 +204,11 @@ def _counted(tries: list[Broadcast], bits: int, length: int, frequent: Broadcast
                     place = _places([numbers[at + first + k] for k in range(length - 1)])
                     at = at[(frequent.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
             packed = {f"part{k}": sum(numbers[at + j] << (bits * (j - k)) for j in range(k, min(length, k + room))) for k in range(0, length, room)}
-            yield from pa.table(packed).group_by(list(packed), use_threads=False).aggregate([([], "count_all")]).combine_chunks().to_batches()
+            yield pa.table(packed).group_by(list(packed), use_threads=False).aggregate([([], "count_all")])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _added_up(counts(batches)):
+            yield from table.combine_chunks().to_batches()
 
     return scan
 

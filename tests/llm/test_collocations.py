@@ -5,8 +5,10 @@ from __future__ import annotations
 import collections
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meteoflow.llm import collocations
@@ -86,6 +88,20 @@ def test_trie_accepts_its_phrases_alone():
         assert list(zip(at.tolist(), trie.accepts[state].tolist(), strict=True)) == want
 
 
+@pytest.mark.parametrize("gathered", [1 << 18, 40])
+def test_a_task_hands_over_repeated_phrases_once(monkeypatch, gathered):
+    monkeypatch.setattr(collocations, "SLICE_BYTES", 200)
+    monkeypatch.setattr(collocations, "GATHERED_COUNTS", gathered)  # the smaller one adds up several times
+    texts = ["one two three four five six seven"] * 40
+    batch = lambda times: pa.RecordBatch.from_pydict({"lang": ["en"] * 40 * times, "text": texts * times})
+    codes = np.unique(np.concatenate([s[3] for s in collocations._slices(iter([batch(1)]))]))
+    tries = [SimpleNamespace(value=collocations.Trie.build(codes[:, None], np.arange(len(codes)) + 1))]
+    for length, phrases in ((2, 6), (4, 4), (5, 3)):
+        for times in (1, 5):
+            made = pa.Table.from_batches(collocations._counted(tries, 20, length, None)(iter([batch(times)])))
+            assert made.column("count_all").to_pylist() == [40 * times] * phrases
+
+
 def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert collocations.collocations(spark.createDataFrame([(1, None, None, 1, "")], SCHEMA)).collect() == []
